@@ -153,3 +153,35 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 def _holds(idx: Column) -> Column:
     """The counted value whose 0-based positions include ``idx``."""
     return (F.col("_c_before") <= idx) & (idx < F.col("_c_before") + F.col("_c"))
+
+
+# Results up to this many rows are ranked by one window task.
+SINGLE_TASK_RANK_ROWS = 1_000_000
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                      partitions: int | None = None,
+                      single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
+    """1-based consecutive positions in ``order`` over the whole table.
+
+    Small tables use one window task.  Larger ones are range-partitioned on
+    the full sort key (so one hot leading key is split by the tie-breaking
+    columns), checkpointed so that the partition each row landed in is
+    fixed, counted per partition, and numbered inside each partition plus
+    the broadcast offset of the partitions before it.
+    """
+    n = df.count()
+    if n <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    spark = df.sparkSession
+    parts = partitions or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    placed = (df.repartitionByRange(parts, *order)
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    w_off = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(sizes.select("_part", F.coalesce(F.sum("_size").over(w_off),
+                                                           F.lit(0)).alias("_off")))
+    inner = Window.partitionBy("_part").orderBy(*order)
+    return (placed.join(offsets, "_part")
+            .withColumn(name, (F.col("_off") + F.row_number().over(inner)).cast("long"))
+            .drop("_part", "_off"))

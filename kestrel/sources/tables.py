@@ -119,6 +119,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.option("inferSchema", "true").csv(path)
 
 
+# Timestamps in CSV keep their microseconds.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a table as CSV with a header row."""
-    df.write.mode(mode).option("header", "true").option("escape", '"').csv(path)
+    (df.write.mode(mode).option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back a table written by ``write_csv``."""
+    return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).schema(schema).csv(path))
