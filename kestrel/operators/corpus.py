@@ -252,11 +252,14 @@ def correlations(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     vec = VectorAssembler(inputCols=[f"p{i}" for i in range(k)], outputCol="_v").transform(
         wide.select(*[F.col(f"p{i}").cast("double") for i in range(k)]))
     matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    spread = wide.agg(*[(F.max(f"p{i}") - F.min(f"p{i}")).alias(f"d{i}") for i in range(k)]).first()
+    constant = [not spread[f"d{i}"] for i in range(k)]
     rows = []
     for i in range(k):
         for j in range(k):
             value = float(matrix[i, j])
-            rows.append((names[i], names[j], None if math.isnan(value) else value))
+            unusable = constant[i] or constant[j] or math.isnan(value)
+            rows.append((names[i], names[j], None if unusable else value))
     return wide.sparkSession.createDataFrame(rows, "name_a string, name_b string, corr double")
 
 
