@@ -147,3 +147,65 @@ def coefficient_table(spark, fit: LinearFit, names: Sequence[str]) -> DataFrame:
     rows = [("(intercept)", float(fit.intercept))]
     rows += [(n, float(w)) for n, w in zip(names, fit.weights)]
     return spark.createDataFrame(rows, "feature string, coefficient double")
+
+
+def _summed_rows(df: DataFrame, cols: Sequence[str], width: int,
+                 partial) -> np.ndarray:
+    """Sum per-task NumPy matrices (``width`` columns) emitted by ``partial``
+    row by row, with one grouped sum over the matrix rows."""
+    schema = "i int, " + ", ".join(f"c{j} double" for j in range(width))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            m = partial(pdf)
+            acc = m if acc is None else acc + m
+        if acc is not None:
+            out = {"i": np.arange(acc.shape[0], dtype=np.int32)}
+            out.update({f"c{j}": acc[:, j] for j in range(width)})
+            yield pd.DataFrame(out)
+
+    parts = df.select(*cols).mapInPandas(run, schema)
+    rows = parts.groupBy("i").agg(*[F.sum(f"c{j}").alias(f"c{j}") for j in range(width)]).collect()
+    total = np.zeros((max([r["i"] for r in rows], default=-1) + 1, width))
+    for r in rows:
+        total[int(r["i"]), :] = [r[f"c{j}"] for j in range(width)]
+    return total
+
+
+def logistic_newton(df: DataFrame, features: Sequence[str], label: str, c: float = 1.0,
+                    max_iter: int = 50, tol: float = 1e-10) -> LinearFit:
+    """Minimise 0.5 |w|^2 + C * sum(log-loss) with a free intercept by
+    Newton's method.
+
+    Each iteration is one distributed pass: every task adds up its rows'
+    gradient and Hessian in NumPy for the current coefficients, and the
+    (F + 1)-sized system is solved on the driver.  The objective is
+    strictly convex, so the iteration converges to the unique optimum.
+    """
+    features = list(features)
+    d = len(features) + 1
+    penalty = np.eye(d)
+    penalty[0, 0] = 0.0
+    beta = np.zeros(d)
+    for _ in range(max_iter):
+        current = beta.copy()
+
+        def partial(pdf: pd.DataFrame, b=current) -> np.ndarray:
+            z = np.column_stack([np.ones(len(pdf)), pdf[features].to_numpy(dtype=float)])
+            y = pdf[label].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(z @ b)))
+            hess = z.T @ (z * (p * (1.0 - p))[:, None])
+            grad = z.T @ (p - y)
+            return np.column_stack([hess, grad])
+
+        sums = _summed_rows(df, features + [label], d + 1, partial)
+        hess = c * sums[:, :d] + penalty
+        grad = c * sums[:, d] + penalty @ beta
+        step = np.linalg.solve(hess, grad)
+        beta = beta - step
+        if np.max(np.abs(step)) < tol:
+            break
+    return LinearFit(float(beta[0]), beta[1:].copy())

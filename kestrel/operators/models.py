@@ -15,13 +15,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.linear import LinearFit, gram_by_group, ridge_from_gram, score_expr
+from kestrel.operators.linear import (LinearFit, gram_by_group, logistic_newton, ridge_from_gram,
+                                      score_expr)
+from kestrel.session import keep
 
 
 def class_sums(wide: DataFrame, ids: Sequence[str], label: str,
@@ -73,8 +74,8 @@ def assemble(df: DataFrame, ids: Sequence[str], out: str = "features") -> DataFr
     return VectorAssembler(inputCols=list(ids), outputCol=out, handleInvalid="keep").transform(df)
 
 
-def logistic_fit(train: DataFrame, ids: Sequence[str], label: str, c: float = 1.0):
-    """L2 logistic regression minimising 0.5|w|^2 + C * sum(log-loss).
+def spark_logistic_fit(train: DataFrame, ids: Sequence[str], label: str, c: float = 1.0):
+    """The same objective with Spark ML's L-BFGS ``LogisticRegression``.
 
     Spark's objective is mean(log-loss) + regParam/2 |w|^2, so regParam is
     1 / (n * C); the intercept is not penalised.
@@ -87,12 +88,20 @@ def logistic_fit(train: DataFrame, ids: Sequence[str], label: str, c: float = 1.
     return lr.fit(data)
 
 
-def logistic_scores(model, df: DataFrame, ids: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    scored = model.transform(assemble(df, ids))
-    return scored.select(*keep, vector_to_array("probability")[1].alias("score"))
+def logistic_fit(train: DataFrame, ids: Sequence[str], label: str, c: float = 1.0) -> LinearFit:
+    """L2 logistic regression minimising 0.5|w|^2 + C * sum(log-loss), by
+    distributed Newton iterations (see ``linear.logistic_newton``)."""
+    return logistic_newton(keep(train.select(*ids, label)), ids, label, c)
 
 
-def forest_fit(train: DataFrame, ids: Sequence[str], label: str, trees: int = 100,
+def logistic_scores(fit: LinearFit, df: DataFrame, ids: Sequence[str],
+                    keep_cols: Sequence[str]) -> DataFrame:
+    """Probability of class 1: the sigmoid of the linear score."""
+    return df.select(*keep_cols, (F.lit(1.0) / (F.lit(1.0) + F.exp(-score_expr(fit, ids))))
+                     .alias("score"))
+
+
+def forest_fit(train: DataFrame, ids: Sequence[str], label: str, trees: int = 50,
                depth: int = 8, seed: int = 42):
     rf = RandomForestRegressor(featuresCol="features", labelCol="_y", numTrees=trees,
                                maxDepth=depth, seed=seed, subsamplingRate=1.0,
@@ -100,8 +109,8 @@ def forest_fit(train: DataFrame, ids: Sequence[str], label: str, trees: int = 10
     return rf.fit(assemble(train, ids).withColumn("_y", F.col(label).cast("double")))
 
 
-def boosted_fit(train: DataFrame, ids: Sequence[str], label: str, rounds: int = 40,
-                depth: int = 4, step: float = 0.1, seed: int = 42):
+def boosted_fit(train: DataFrame, ids: Sequence[str], label: str, rounds: int = 30,
+                depth: int = 4, step: float = 0.15, seed: int = 42):
     gbt = GBTRegressor(featuresCol="features", labelCol="_y", maxIter=rounds, maxDepth=depth,
                        stepSize=step, seed=seed, lossType="squared")
     return gbt.fit(assemble(train, ids).withColumn("_y", F.col(label).cast("double")))

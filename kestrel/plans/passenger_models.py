@@ -79,9 +79,7 @@ def passenger_lasso(spark: SparkSession, base: str, alpha: float = 1.0) -> DataF
 def passenger_logistic(spark: SparkSession, base: str, c: float = 1.0) -> DataFrame:
     """L2 logistic regression coefficients (C = 1) on the scaled features."""
     lab, names, ids = _labelled_wide(spark, base, scaled=True)
-    model = MD.logistic_fit(lab, ids, LABEL, c)
-    fit = L.LinearFit(float(model.intercept), np.array(model.coefficients.toArray()))
-    return L.coefficient_table(spark, fit, names)
+    return L.coefficient_table(spark, MD.logistic_fit(lab, ids, LABEL, c), names)
 
 
 # --- held-out scoring -----------------------------------------------------------

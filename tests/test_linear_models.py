@@ -86,5 +86,7 @@ def test_logistic_matches_newton(spark):
         grad = z.T @ (p - y) + pen @ beta
         hess = z.T @ (z * (p * (1 - p))[:, None]) + pen
         beta -= np.linalg.solve(hess, grad)
-    assert abs(model.intercept - beta[0]) < 1e-4
-    assert np.allclose(model.coefficients.toArray(), beta[1:], atol=1e-4)
+    assert abs(model.intercept - beta[0]) < 1e-8
+    assert np.allclose(model.weights, beta[1:], atol=1e-8)
+    spark_model = MD.spark_logistic_fit(df, ["x0", "x1", "x2", "x3"], "survived", c=1.0)
+    assert np.allclose(spark_model.coefficients.toArray(), beta[1:], atol=1e-4)
