@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 # shuffle join chosen by the planner.
 BROADCAST_MAX_ROWS = 2_000_000
 
+T = TypeVar("T")
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        rows: int | None = None) -> DataFrame:
@@ -56,3 +61,20 @@ def rounded(c: str | Column, digits: int = 9) -> Column:
     """A rounded copy of a score used only for ordering, so that summation
     order cannot reorder near-equal values."""
     return F.round(F.col(c) if isinstance(c, str) else c, digits)
+
+
+def run_parallel(tasks: Sequence[Callable[[], T]], parallelism: int = 4) -> list[T]:
+    """Run independent Spark actions (such as fits of different candidate
+    models) from a few driver threads, results in task order.
+
+    Each task submits its own jobs, so small fits share the executors
+    instead of leaving most of them idle; this is what ``parallelism`` does
+    in Spark ML's tuning classes.  Threads inherit the caller's local
+    properties (job group, scheduler pool).
+    """
+    tasks = list(tasks)
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
+        return [f.result() for f in futures]

@@ -19,7 +19,7 @@ from kestrel.operators import features as FE
 from kestrel.operators import linear as L
 from kestrel.operators import metrics as M
 from kestrel.operators import models as MD
-from kestrel.operators.common import rank_rows
+from kestrel.operators.common import rank_rows, run_parallel
 from kestrel.operators.splits import fold_column, split_column
 from kestrel.plans.passengers import prepared_features
 from kestrel.session import keep, output_path
@@ -98,32 +98,40 @@ def passenger_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     return MD.ml_scores(model, test, ids, ["passenger_id"])
 
 
-def model_test_scores(spark: SparkSession, base: str) -> DataFrame:
+def model_test_scores(spark: SparkSession, base: str, parallelism: int = 4) -> DataFrame:
     """``model, passenger_id, survived, score`` of eight model kinds fitted on
-    the training part and scored on the test part."""
+    the training part and scored on the test part.
+
+    The fits are independent and run ``parallelism`` at a time; scoring is
+    one lazy union of the eight scored test tables.
+    """
     train, test, _, ids = _train_test(spark, base)
     k = ["passenger_id", LABEL]
-    gram = L.gram_by_group(train, ids, LABEL)[0]
-    parts = {
+    gram, logistic, forest, boosted, kernel, iterative = run_parallel([
+        lambda: L.gram_by_group(train, ids, LABEL)[0],
+        lambda: MD.logistic_fit(train, ids, LABEL),
+        lambda: MD.forest_fit(train, ids, LABEL),
+        lambda: MD.boosted_fit(train, ids, LABEL),
+        lambda: MD.kernel_ridge_scores(train, test, ids, LABEL, k),
+        lambda: MD.iterative_linear_fit(train, ids, LABEL),
+    ], parallelism)
+    linear = {
         "least_squares": L.ridge_from_gram(gram, 0.0),
         "ridge": L.ridge_from_gram(gram, 1.0),
         "lasso": L.lasso_from_gram(gram, 1.0),
     }
     scored = [MD.linear_scores(fit, test, ids, k).withColumn("model", F.lit(name))
-              for name, fit in parts.items()]
-    scored.append(MD.logistic_scores(MD.logistic_fit(train, ids, LABEL), test, ids, k)
-                  .withColumn("model", F.lit("logistic")))
-    scored.append(MD.ml_scores(MD.forest_fit(train, ids, LABEL), test, ids, k)
-                  .withColumn("model", F.lit("forest")))
-    scored.append(MD.ml_scores(MD.boosted_fit(train, ids, LABEL), test, ids, k)
-                  .withColumn("model", F.lit("boosted_trees")))
-    scored.append(MD.kernel_ridge_scores(train, test, ids, LABEL, k)
-                  .withColumn("model", F.lit("kernel_ridge")))
-    scored.append(MD.ml_scores(MD.iterative_linear_fit(train, ids, LABEL), test, ids, k)
-                  .withColumn("model", F.lit("iterative_linear")))
+              for name, fit in linear.items()]
+    scored += [
+        MD.logistic_scores(logistic, test, ids, k).withColumn("model", F.lit("logistic")),
+        MD.ml_scores(forest, test, ids, k).withColumn("model", F.lit("forest")),
+        MD.ml_scores(boosted, test, ids, k).withColumn("model", F.lit("boosted_trees")),
+        kernel.withColumn("model", F.lit("kernel_ridge")),
+        MD.ml_scores(iterative, test, ids, k).withColumn("model", F.lit("iterative_linear")),
+    ]
     out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
+    for part in scored[1:]:
+        out = out.unionByName(part)
     return out.select("model", "passenger_id", LABEL, "score")
 
 

@@ -16,6 +16,7 @@ from kestrel.operators import features as FE
 from kestrel.operators import metrics as M
 from kestrel.operators import profile as PR
 from kestrel.operators.splits import fold_column, split_column
+from kestrel.session import cut_lineage
 from kestrel.sources.tables import PASSENGERS, read_table
 
 CATEGORICAL = ("survived", "pclass", "sex", "sibsp", "parch", "embarked")
@@ -117,9 +118,13 @@ def prepare_passengers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prepared_features(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
-    """Prepared passengers as one double column per one-hot feature."""
-    prepared = FE.prepare_passengers(_distinct(spark, base))
-    prepared = prepared.persist()
+    """Prepared passengers as one double column per one-hot feature.
+
+    The prepared table is checkpointed: the feature levels, the scaling
+    limits and every model fit read it again, and each would otherwise
+    re-analyse and re-run the whole preparation.
+    """
+    prepared = cut_lineage(FE.prepare_passengers(_distinct(spark, base)))
     levels = FE.text_levels(prepared)
     return FE.one_hot_wide(prepared, levels)
 

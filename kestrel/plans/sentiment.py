@@ -15,7 +15,7 @@ from kestrel.functions.columns import confidence_band
 from kestrel.functions.text import ENGLISH_STOP_WORDS, bigrams, tokens, without_stop_words
 from kestrel.operators import metrics as M
 from kestrel.operators import text as TX
-from kestrel.operators.common import rank_rows
+from kestrel.operators.common import rank_rows, run_parallel
 from kestrel.operators.splits import bernoulli_sample, split_column
 from kestrel.session import keep, output_path
 from kestrel.sources.tables import read_table
@@ -134,22 +134,27 @@ def _variant_scores(train: DataFrame, test: DataFrame, variant) -> DataFrame:
         F.col("prediction").cast("int").alias("prediction"))
 
 
+def _variant_metrics(train: DataFrame, test: DataFrame, variant) -> tuple[str, float | None,
+                                                                         float | None]:
+    scored = keep(_variant_scores(train, test, variant))
+    a = M.auc_by_group(scored, "prob_positive", "target").first()
+    acc = M.accuracy_by_group(scored, "target", "prediction").first()
+    scored.unpersist()
+    return (TX.variant_name(*variant), None if a is None else a["auc"],
+            None if acc is None else acc["accuracy"])
+
+
 def sentiment_model_search(spark: SparkSession, base: str, fraction: float = 0.01,
-                           seed: int = 42, top: int = 5) -> DataFrame:
+                           seed: int = 42, top: int = 5, parallelism: int = 4) -> DataFrame:
     """AUC and accuracy of sixteen text-model variants on held-out posts.
 
-    Each variant is fitted and evaluated on its own; only its two metrics
-    come back to the driver, so no plan ever carries more than one fitted
-    model.
+    Each variant is fitted and evaluated on its own, ``parallelism`` at a
+    time; only its two metrics come back to the driver, so no plan ever
+    carries more than one fitted model.
     """
     train, test = _search_parts(spark, base, fraction, seed)
-    rows = []
-    for v in TX.all_variants():
-        scored = _variant_scores(train, test, v)
-        a = M.auc_by_group(scored, "prob_positive", "target").first()
-        acc = M.accuracy_by_group(scored, "target", "prediction").first()
-        rows.append((TX.variant_name(*v), None if a is None else a["auc"],
-                     None if acc is None else acc["accuracy"]))
+    rows = run_parallel([lambda v=v: _variant_metrics(train, test, v) for v in TX.all_variants()],
+                        parallelism)
     table = spark.createDataFrame(rows, "name string, auc double, accuracy double")
     ranked = rank_rows(table, [F.desc_nulls_last("auc"), F.asc("name")])
     return ranked.select("name", "auc", "accuracy", "rank", (F.col("rank") <= top).alias("top"))

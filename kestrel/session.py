@@ -65,11 +65,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder.
 
-    Used where an iterative job would otherwise carry a long lineage that
-    must be recomputed after an executor loss.
+    Used where a table is read by many later steps (or by an iterative
+    job): the returned DataFrame starts from the written files, so its
+    plan is short to analyse and nothing upstream is recomputed after an
+    executor loss.  The input is persisted while the checkpoint is written
+    so that it is computed once.
     """
-    df.sparkSession.sparkContext.getCheckpointDir() or work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    work_root(df.sparkSession)
+    kept = keep(df)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def keep(df: DataFrame) -> DataFrame:
