@@ -99,3 +99,10 @@ def base_name(path: str | Column) -> Column:
 def first_dir(path: str | Column) -> Column:
     """The part of a path before its first '/'."""
     return F.substring_index(col(path), "/", 1)
+
+
+def release_year(title: str | Column) -> Column:
+    """The four-digit year in parentheses at the end of a title, such as
+    ``Blue (1937)``; NULL when the title carries none."""
+    year = F.regexp_extract(col(title), r"\((\d{4})\)\s*$", 1)
+    return F.when(year != F.lit(""), year.cast("int"))

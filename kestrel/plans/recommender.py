@@ -90,6 +90,12 @@ def top_genres(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return G.top_genres(G.genre_table(G.movie_genres(movies), ratings), k)
 
 
+def genre_year_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue rows and rating count, sum and mean per genre and release year."""
+    movies, ratings = _tables(spark, base)
+    return G.genre_year_stats(movies, ratings)
+
+
 def genre_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per genre counts, rating statistics and rankings, written as Parquet.
 
@@ -199,6 +205,18 @@ FROM ({MOVIE_GENRES_SQL}) g JOIN ratings r USING (movie_id)
 WHERE r.rating IS NOT NULL
 GROUP BY g.genre"""
 
+GENRE_YEAR_STATS_SQL = """
+WITH pm AS (SELECT movie_id, sum(rating) AS s, count(*) AS c FROM ratings
+            WHERE rating IS NOT NULL GROUP BY movie_id),
+listed AS (SELECT movie_id,
+                  CAST(nullif(regexp_extract(title, '\\((\\d{4})\\)\\s*$', 1), '') AS INTEGER) AS year,
+                  unnest(string_split(lower(genres), '|')) AS genre
+           FROM movies)
+SELECT genre, year, count(*) AS movies, CAST(coalesce(sum(c), 0) AS BIGINT) AS rating_num,
+       sum(s) AS rating_sum, sum(s) / nullif(coalesce(sum(c), 0), 0) AS rating_mean
+FROM listed LEFT JOIN pm USING (movie_id)
+GROUP BY genre, year"""
+
 GENRE_REPORT_SQL = f"""
 WITH c AS ({GENRE_MOVIE_COUNTS_SQL}), s AS ({GENRE_RATING_STATS_SQL}),
 t AS (SELECT c.genre, c.movies, coalesce(s.rating_num, 0) AS rating_num, s.rating_sum,

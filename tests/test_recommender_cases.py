@@ -4,6 +4,7 @@ five-movie catalogue and the edge cases of profile matching and scores."""
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -147,3 +148,36 @@ def test_results_do_not_depend_on_partitioning(spark, movies):
     b = R.recommend(movies.coalesce(1), r.repartition(7), [("toy", 5.0)], 5, 3) \
         .orderBy("rank").collect()
     assert a == b
+
+
+def test_genre_year_stats_by_brute_force(spark):
+    movies = spark.createDataFrame(
+        [(1, "Blue (1937)", "Drama|Crime"), (2, "Red (1937) ", "drama"),
+         (3, "No Year", "Drama"), (4, None, "Crime"), (5, "(1990) Later", "Crime"),
+         (6, "Unrated (2001)", "Drama"), (7, "Listed (2001)", None),
+         (1, "Blue (1937)", "Drama|Crime")],
+        "movie_id long, title string, genres string")
+    ratings = spark.createDataFrame(
+        [(10, 1, 4.0), (11, 1, 3.0), (10, 2, 5.0), (12, 3, None), (12, 3, 2.0),
+         (10, 4, 1.0), (10, 5, 2.5), (13, 9, 5.0)],
+        "user_id long, movie_id long, rating double")
+    got = {(r.genre, r.year): (r.movies, r.rating_num, r.rating_sum, r.rating_mean)
+           for r in G.genre_year_stats(movies, ratings).collect()}
+
+
+    want_rows = {}
+    for mid, title, genres in movies.collect():
+        if genres is None:
+            continue
+        m = re.search(r"\((\d{4})\)\s*$", title) if title is not None else None
+        year = int(m.group(1)) if m else None
+        rated = [r.rating for r in ratings.collect() if r.movie_id == mid and r.rating is not None]
+        for g in genres.lower().split("|"):
+            n, c, s = want_rows.get((g, year), (0, 0, 0.0))
+            want_rows[(g, year)] = (n + 1, c + len(rated), s + sum(rated))
+    want = {k: (n, c, s if c else None, s / c if c else None)
+            for k, (n, c, s) in want_rows.items()}
+    assert got == want
+    # movie 1 is listed twice, so its two ratings count in both rows
+    assert got[("drama", 1937)] == (3, 5, 19.0, 19.0 / 5)
+    assert got[("drama", 2001)] == (1, 0, None, None)
