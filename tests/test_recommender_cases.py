@@ -164,7 +164,6 @@ def test_genre_year_stats_by_brute_force(spark):
     got = {(r.genre, r.year): (r.movies, r.rating_num, r.rating_sum, r.rating_mean)
            for r in G.genre_year_stats(movies, ratings).collect()}
 
-
     want_rows = {}
     for mid, title, genres in movies.collect():
         if genres is None:
