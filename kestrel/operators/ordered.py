@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.common import broadcast_if_small
+from kestrel.session import cut_lineage
 
 DEFAULT_RANGES = 64
 # Up to this many ordered rows per group are handled by one window task.
@@ -175,8 +176,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
     parts = partitions or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    placed = (df.repartitionByRange(parts, *order)
-              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    placed = cut_lineage(df.repartitionByRange(parts, *order)
+                         .withColumn("_part", F.spark_partition_id()))
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     w_off = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(sizes.select("_part", F.coalesce(F.sum("_size").over(w_off),
