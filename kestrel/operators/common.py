@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Sides at most this many rows may be broadcast; larger ones are left to a
@@ -70,11 +70,14 @@ def run_parallel(tasks: Sequence[Callable[[], T]], parallelism: int = 4) -> list
     Each task submits its own jobs, so small fits share the executors
     instead of leaving most of them idle; this is what ``parallelism`` does
     in Spark ML's tuning classes.  Threads inherit the caller's local
-    properties (job group, scheduler pool).
+    properties (job group, scheduler pool) and the active session's job tags.
     """
     tasks = list(tasks)
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
+    session = SparkSession.getActiveSession()
+    inherit = (inheritable_thread_target(session) if session is not None
+               else inheritable_thread_target)
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
-        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
+        futures = [pool.submit(inherit(t)) for t in tasks]
         return [f.result() for f in futures]

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -171,10 +171,13 @@ def all_variants() -> list[tuple[bool, bool, bool, bool]]:
 
 
 def variant_pipeline(stop: bool, bigram: bool, hashed: bool, idf: bool,
-                     stop_words: Sequence[str] | None = None) -> Pipeline:
+                     stop_words: Sequence[str] | None = None,
+                     classifier: Callable[[str], Estimator] | None = None) -> Pipeline:
     """Tokenise, optionally drop stop words, optionally replace tokens by
     bigrams, count terms (hashed or by vocabulary), optionally weight by
-    IDF, and end in multinomial naive Bayes with smoothing 1."""
+    IDF, and end in a classifier: multinomial naive Bayes with smoothing 1,
+    or ``classifier(features_column)`` (any Spark ML probabilistic
+    classifier reading ``label``)."""
     stages = [RegexTokenizer(inputCol="text_filled", outputCol="t0", pattern="\\W",
                              gaps=True, minTokenLength=1, toLowercase=True)]
     col = "t0"
@@ -196,8 +199,11 @@ def variant_pipeline(stop: bool, bigram: bool, hashed: bool, idf: bool,
     if idf:
         stages.append(IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2))
         feat = "tfidf"
-    stages.append(NaiveBayes(featuresCol=feat, labelCol="label", smoothing=1.0,
-                             modelType="multinomial"))
+    if classifier is None:
+        stages.append(NaiveBayes(featuresCol=feat, labelCol="label", smoothing=1.0,
+                                 modelType="multinomial"))
+    else:
+        stages.append(classifier(feat))
     return Pipeline(stages=stages)
 
 

@@ -264,7 +264,7 @@ def import_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over ``repositories`` and ``repo_files``.
+# The same results stated in SQL over ``repositories`` and ``repo_files``.
 
 SELECT_REPOSITORIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY stars DESC, full_name) AS INTEGER) AS rank,

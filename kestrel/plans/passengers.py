@@ -203,7 +203,7 @@ def fare_operating_point(spark: SparkSession, base: str, t: float = 50.0) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the table ``passengers``.
+# The same results stated in SQL over the table ``passengers``.
 
 _COLS = [f.name for f in PASSENGERS.fields]
 _TYPES = {f.name: PR.type_name(f.dataType) for f in PASSENGERS.fields}

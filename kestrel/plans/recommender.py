@@ -110,7 +110,8 @@ def genre_report(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.  Patterns are the defaults: ('marrowvale', 5.0), ('sunhollow', 4.0).
+# The same results stated in SQL.  Patterns are the defaults:
+# ('marrowvale', 5.0), ('sunhollow', 4.0).
 
 def match_titles_sql(patterns: Sequence[tuple[str, float]] = R.DEFAULT_PATTERNS) -> str:
     """SQL of the title match for a given pattern list."""

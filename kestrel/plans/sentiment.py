@@ -127,16 +127,16 @@ def _search_parts(spark: SparkSession, base: str, fraction: float = 0.01, seed:
     return parts.filter(F.col("split") == "train"), parts.filter(F.col("split") == "test")
 
 
-def _variant_scores(train: DataFrame, test: DataFrame, variant) -> DataFrame:
-    model = TX.variant_pipeline(*variant).fit(train)
+def _variant_scores(train: DataFrame, test: DataFrame, variant, classifier=None) -> DataFrame:
+    model = TX.variant_pipeline(*variant, classifier=classifier).fit(train)
     return model.transform(test).select(
         KEY, "target", vector_to_array("probability")[1].alias("prob_positive"),
         F.col("prediction").cast("int").alias("prediction"))
 
 
-def _variant_metrics(train: DataFrame, test: DataFrame, variant) -> tuple[str, float | None,
-                                                                         float | None]:
-    scored = keep(_variant_scores(train, test, variant))
+def _variant_metrics(train: DataFrame, test: DataFrame, variant,
+                     classifier=None) -> tuple[str, float | None, float | None]:
+    scored = keep(_variant_scores(train, test, variant, classifier))
     a = M.auc_by_group(scored, "prob_positive", "target").first()
     acc = M.accuracy_by_group(scored, "target", "prediction").first()
     scored.unpersist()
@@ -145,16 +145,22 @@ def _variant_metrics(train: DataFrame, test: DataFrame, variant) -> tuple[str, f
 
 
 def sentiment_model_search(spark: SparkSession, base: str, fraction: float = 0.01,
-                           seed: int = 42, top: int = 5, parallelism: int = 4) -> DataFrame:
-    """AUC and accuracy of sixteen text-model variants on held-out posts.
-
-    Each variant is fitted and evaluated on its own, ``parallelism`` at a
-    time; only its two metrics come back to the driver, so no plan ever
-    carries more than one fitted model.
+                           seed: int = 42, top: int = 5, parallelism: int = 4,
+                           classifier=None, variants=None) -> DataFrame:
+    """AUC and accuracy of text-model variants on held-out posts.
+
+    By default the sixteen combinations of stop words, bigrams, hashing and
+    IDF, each ending in naive Bayes; ``variants`` narrows the stages tried
+    and ``classifier`` (a function of the features column returning a
+    Spark ML probabilistic classifier) replaces naive Bayes.  Each variant
+    is fitted and evaluated on its own, ``parallelism`` at a time; only its
+    two metrics come back to the driver, so no plan ever carries more than
+    one fitted model.
     """
     train, test = _search_parts(spark, base, fraction, seed)
-    rows = run_parallel([lambda v=v: _variant_metrics(train, test, v) for v in TX.all_variants()],
-                        parallelism)
+    chosen = list(variants) if variants is not None else TX.all_variants()
+    rows = run_parallel([lambda v=v: _variant_metrics(train, test, v, classifier)
+                         for v in chosen], parallelism)
     table = spark.createDataFrame(rows, "name string, auc double, accuracy double")
     ranked = rank_rows(table, [F.desc_nulls_last("auc"), F.asc("name")])
     return ranked.select("name", "auc", "accuracy", "rank", (F.col("rank") <= top).alias("top"))
@@ -175,7 +181,7 @@ def sentiment_threshold_report(spark: SparkSession, base: str, lo: float = 0.05,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the table ``labelled_posts``.
+# The same results stated in SQL over the table ``labelled_posts``.
 
 LABELLED_POST_TARGETS_SQL = """
 SELECT post_id, CASE WHEN TRY_CAST(trim(polarity) AS INTEGER) = 4 THEN 1 ELSE 0 END AS target, text

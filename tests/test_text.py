@@ -103,3 +103,20 @@ def test_vocabulary_cap_keeps_most_frequent(spark):
                                "post_id string, tokens array<string>")
     got = {r.term for r in TX.term_counts(df, "post_id", size=2).collect()}
     assert got == {"a", "b"}
+
+
+def test_model_search_takes_a_caller_classifier(spark, sf):
+    from pyspark.ml.classification import LogisticRegression
+
+    from kestrel.plans.sentiment import sentiment_model_search
+
+    variants = [(False, False, True, False), (True, False, False, True)]
+    got = sentiment_model_search(
+        spark, sf, fraction=0.3, variants=variants, top=1,
+        classifier=lambda feat: LogisticRegression(featuresCol=feat, labelCol="label",
+                                                   maxIter=20)).collect()
+    assert sorted(r["name"] for r in got) == sorted(TX.variant_name(*v) for v in variants)
+    assert [r["rank"] for r in sorted(got, key=lambda r: r["rank"])] == [1, 2]
+    assert sum(r["top"] for r in got) == 1
+    for r in got:
+        assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0
