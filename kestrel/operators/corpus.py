@@ -263,6 +263,42 @@ def correlations(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     return wide.sparkSession.createDataFrame(rows, "name_a string, name_b string, corr double")
 
 
+def pair_lift(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """How often each unordered pair of the given names is imported by the
+    same notebook: ``name_a, name_b, notebooks, support, confidence, lift``.
+
+    ``support`` is the share of importing notebooks holding both,
+    ``confidence`` the share of ``name_a``'s notebooks that also hold
+    ``name_b``, and ``lift`` the ratio of ``support`` to what independent
+    use would give (NULL when either name is never used).  Every count
+    comes from one aggregate over the presence columns, so no pairs are
+    formed per notebook; the k(k-1)/2 result rows are unpacked from that
+    single row.
+    """
+    k = len(names)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    if not pairs:
+        return wide.sparkSession.createDataFrame(
+            [], "name_a string, name_b string, notebooks long, support double, "
+                "confidence double, lift double")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(f"p{i}").alias(f"s{i}") for i in range(k)]
+    aggs += [F.sum(F.col(f"p{i}") * F.col(f"p{j}")).alias(f"b{i}_{j}") for i, j in pairs]
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(names[i]).alias("name_a"), F.lit(names[j]).alias("name_b"),
+                 F.col(f"s{i}").alias("na"), F.col(f"s{j}").alias("nb"),
+                 F.col(f"b{i}_{j}").alias("both"))
+        for i, j in pairs]))
+    one = wide.agg(*aggs).select("n", cells.alias("c")).select("n", "c.*")
+    both, n = F.col("both").cast("double"), F.col("n").cast("double")
+    return one.select(
+        "name_a", "name_b", F.col("both").cast("long").alias("notebooks"),
+        F.try_divide(both, n).alias("support"),
+        F.try_divide(both, F.col("na").cast("double")).alias("confidence"),
+        F.try_divide(both * n, F.col("na").cast("double") * F.col("nb").cast("double"))
+        .alias("lift"))
+
+
 def strongest(corr: DataFrame, k: int = 10) -> DataFrame:
     strength = (corr.groupBy("name_a")
                 .agg(F.coalesce(F.sum(F.abs("corr")), F.lit(0.0)).alias("strength")))

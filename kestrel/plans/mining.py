@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import corpus as C
-from kestrel.operators.common import broadcast_if_small
+from kestrel.operators.common import broadcast_if_small, rank_rows
 from kestrel.operators.ordered import exact_quantiles, global_row_number
 from kestrel.operators.profile import histogram
 from kestrel.session import keep, output_path
@@ -242,6 +242,18 @@ def library_correlations(spark: SparkSession, base: str, level: str = "library",
     return C.correlations(wide, names)
 
 
+def library_pair_lift(spark: SparkSession, base: str, level: str = "library",
+                      k: int = 20) -> DataFrame:
+    """Pairs of popular names used by the same notebook, with support,
+    confidence and lift, ranked by lift (ties: more shared notebooks, then
+    the names)."""
+    _, names, wide = _presence(spark, base, level, k)
+    pairs = C.pair_lift(wide, names)
+    return rank_rows(pairs, [F.desc_nulls_last("lift"), F.desc("notebooks"), F.asc("name_a"),
+                             F.asc("name_b")]) \
+        .select("rank", "name_a", "name_b", "notebooks", "support", "confidence", "lift")
+
+
 def most_correlated_libraries(spark: SparkSession, base: str, level: str = "library",
                               k: int = 10) -> DataFrame:
     """Popular names with the largest summed absolute correlation."""

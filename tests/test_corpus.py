@@ -82,3 +82,33 @@ def test_correlations_null_for_constant(spark):
     assert abs(got[("x", "x")] - 1.0) < 1e-12
     assert got[("z", "z")] is None and got[("x", "z")] is None
     assert abs(got[("x", "y")] - 0.5) < 1e-9
+
+
+def test_pair_lift_by_brute_force(spark):
+    imports = spark.createDataFrame(
+        [("a.ipynb", "numpy"), ("a.ipynb", "pandas"), ("a.ipynb", "numpy"),
+         ("b.ipynb", "numpy"), ("b.ipynb", "pandas"), ("b.ipynb", "requests"),
+         ("c.ipynb", "requests"), ("d.ipynb", "numpy"), ("e.ipynb", None),
+         ("e.ipynb", "os")],
+        "path string, library string")
+    names = ["numpy", "pandas", "requests", "bs4"]
+    wide = C.presence_wide(imports, "library", names)
+    got = {(r.name_a, r.name_b): (r.notebooks, r.support, r.confidence, r.lift)
+           for r in C.pair_lift(wide, names).collect()}
+
+    held = {}
+    for path, lib in imports.collect():
+        held.setdefault(path, set()).add(lib)
+    n = len(held)
+    want = {}
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            na = sum(a in s for s in held.values())
+            nb = sum(b in s for s in held.values())
+            both = sum(a in s and b in s for s in held.values())
+            want[(a, b)] = (both, both / n, both / na if na else None,
+                            both * n / (na * nb) if na and nb else None)
+    assert got == want
+    assert got[("numpy", "pandas")] == (2, 2 / 5, 2 / 3, 2 * 5 / (3 * 2))
+    assert got[("numpy", "bs4")][3] is None
+    assert C.pair_lift(wide, ["numpy"]).count() == 0
