@@ -24,12 +24,23 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "kestrel",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "kestrel",
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``master`` and ``shuffle_partitions`` are applied only when given: under
+    ``spark-submit`` on a cluster the master comes from the launcher, and
+    the shuffle partition count from the cluster's own settings (adaptive
+    execution then coalesces small partitions and splits skewed ones), so
+    a reused session keeps them.  Local runs and tests pass both.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
