@@ -43,3 +43,18 @@ def test_top_k_ranks_with_ties_broken(spark):
     got = [(r["rank"], r["id"]) for r in
            top_k(df, 3, [F.desc("score"), F.asc("id")]).orderBy("rank").collect()]
     assert got == [(1, 3), (2, 7), (3, 11)]
+
+
+def test_build_session_keeps_a_running_sessions_settings(spark):
+    from kestrel.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        again = build_session()
+        assert again.sparkContext is spark.sparkContext
+        assert again.conf.get("spark.sql.shuffle.partitions") == "37"
+        assert again.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert again.conf.get("spark.sql.adaptive.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
