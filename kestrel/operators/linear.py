@@ -202,6 +202,9 @@ def logistic_newton(df: DataFrame, features: Sequence[str], label: str, c: float
             return np.column_stack([hess, grad])
 
         sums = _summed_rows(df, features + [label], d + 1, partial)
+        if sums.shape[0] == 0:
+            # No rows: only the penalty is left, which zero weights minimise.
+            return LinearFit(0.0, np.zeros(d - 1))
         hess = c * sums[:, :d] + penalty
         grad = c * sums[:, d] + penalty @ beta
         step = np.linalg.solve(hess, grad)

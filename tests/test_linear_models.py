@@ -90,3 +90,11 @@ def test_logistic_matches_newton(spark):
     assert np.allclose(model.weights, beta[1:], atol=1e-8)
     spark_model = MD.spark_logistic_fit(df, ["x0", "x1", "x2", "x3"], "survived", c=1.0)
     assert np.allclose(spark_model.coefficients.toArray(), beta[1:], atol=1e-4)
+
+
+def test_logistic_on_no_rows_gives_zero_weights(spark):
+    from kestrel.operators.linear import logistic_newton
+
+    empty = spark.createDataFrame([], "x0 double, x1 double, survived int")
+    fit = logistic_newton(empty, ["x0", "x1"], "survived")
+    assert fit.intercept == 0.0 and list(fit.weights) == [0.0, 0.0]
