@@ -1,4 +1,4 @@
-"""Text expressions: tokens, stop words, n-grams and term hashing.
+"""Text expressions: tokens, stop words and n-grams.
 
 Tokens are the text lower-cased with full Unicode rules and cut at every
 character that is not an ASCII letter, digit or underscore (Java's ``\\W``),
@@ -11,11 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 NON_WORD = "[^A-Za-z0-9_]+"
 
@@ -64,48 +61,5 @@ def words(text: str | Column) -> Column:
     """Maximal runs of Unicode letters and digits, lower-cased, at least two
     characters long and not made of digits only."""
     c = F.col(text) if isinstance(text, str) else text
-    runs = F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))),
-                                F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.filter(runs, lambda w: (F.length(w) >= 2) & ~w.rlike(r"^\p{Nd}+$"))
-
-
-def _murmur3_32(data: bytes, seed: int) -> int:
-    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    n = len(data)
-    body = n - n % 4
-    for i in range(0, body, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        h ^= (k * c2) & mask
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    if n % 4:
-        k = int.from_bytes(data[body:], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        h ^= (k * c2) & mask
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def hash_bucket_udf(buckets: int = 1 << 18, seed: int = 42):
-    """Pandas UDF: a term's bucket, MurmurHash3 (x86, 32-bit, seed 42) of
-    its UTF-8 bytes modulo ``buckets``, taken non-negative.  This is the
-    index Spark ML's ``HashingTF`` gives the term; it is applied to
-    distinct terms only."""
-
-    @F.pandas_udf(T.IntegerType())
-    def bucket(terms: pd.Series) -> pd.Series:
-        out = np.fromiter((_murmur3_32(t.encode("utf-8"), seed) % buckets for t in terms),
-                          dtype=np.int64, count=len(terms))
-        return pd.Series(out.astype(np.int32))
-
-    return bucket
+    runs = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.filter(F.transform(runs, F.lower), lambda w: (F.length(w) >= 2) & ~w.rlike(r"^\p{Nd}+$"))

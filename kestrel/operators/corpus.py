@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import ENGLISH_STOP_WORDS, words
-from kestrel.operators.common import broadcast_if_small, top_k
+from kestrel.operators.common import broadcast_if_small, rounded, top_k
 
 WANTED_EXTENSIONS = ("md", "ipynb", "py", "sh")
 SKIPPED_DIRECTORIES = (".ipynb_checkpoints", "node_modules")
@@ -56,7 +56,7 @@ def corpus_split(files: DataFrame, wanted: Sequence[str] = WANTED_EXTENSIONS,
                  skipped: Sequence[str] = SKIPPED_DIRECTORIES) -> DataFrame:
     """Distinct paths with their parts, extension and a ``status``:
     'kept', 'short path', 'failed fetch', 'unwanted'."""
-    p = with_path_parts(files.dropDuplicates(["path"]))
+    p = with_path_parts(files)
     dirs = F.slice(F.col("_parts"), 1, F.greatest(F.size("_parts") - 1, F.lit(1)))
     in_tool_dir = F.arrays_overlap(dirs, F.array(*[F.lit(d) for d in skipped]))
     ext = extension("path")
@@ -66,7 +66,7 @@ def corpus_split(files: DataFrame, wanted: Sequence[str] = WANTED_EXTENSIONS,
               .when(F.col("fetch_error").isNotNull() | F.col("content").isNull(),
                     F.lit("failed fetch"))
               .otherwise(F.lit("kept")))
-    return p.withColumn("extension", ext).withColumn("status", status)
+    return p.withColumn("extension", ext).withColumn("status", status).dropDuplicates(["path"])
 
 
 def files_per_owner(corpus: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def parse_notebooks(notebooks: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("content"))
     cells = F.try_variant_get(v, "$.cells", "array<variant>")
-    is_object = v.isNotNull() & F.ltrim(F.col("content")).startswith("{")
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparsable"))
               .when(cells.isNull(), F.lit("no cells")))
     return notebooks.select("path", cells.alias("cells"), reason.alias("reason"))
@@ -161,8 +161,13 @@ def import_lines(lines: DataFrame) -> DataFrame:
             .select("path", "cell", "line", F.regexp_replace(t, "\\n$", "").alias("text")))
 
 
+def _strip(c: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def _cut_alias(c: Column) -> Column:
-    return F.trim(F.regexp_replace(c, r"(^|\s)as(\s.*|$)", ""))
+    return _strip(F.regexp_replace(c, r"(^|\s)as(\s.*|$)", ""))
 
 
 def normalize_imports(imports: DataFrame) -> DataFrame:
@@ -173,7 +178,7 @@ def normalize_imports(imports: DataFrame) -> DataFrame:
     aliases ('as ...') are dropped; 'from M import a, b' gives 'M.a' and
     'M.b'; relative modules and empty items give nothing.
     """
-    stmt = F.trim(F.translate(F.regexp_replace(F.col("text"), "#.*$", ""), "()", ""))
+    stmt = _strip(F.translate(F.regexp_replace(F.col("text"), "#.*$", ""), "()", ""))
     from_mod = F.regexp_extract(stmt, r"^from\s+(.*?)\s+import(\s+(.*))?$", 1)
     from_items = F.regexp_extract(stmt, r"^from\s+(.*?)\s+import(\s+(.*))?$", 3)
     plain_items = F.regexp_extract(stmt, r"^import\s+(.*)$", 1)
@@ -236,6 +241,8 @@ def popularity(imports: DataFrame, level: str, n_notebooks: int, k: int = 20) ->
 def presence_wide(imports: DataFrame, level: str, names: Sequence[str]) -> DataFrame:
     """One row per importing notebook with a 0/1 column ``p<i>`` per name,
     exact match at ``level``."""
+    if not names:
+        return imports.select("path").distinct()
     flags = [F.max(F.when(F.col(level) == F.lit(n), F.lit(1)).otherwise(F.lit(0))).alias(f"p{i}")
              for i, n in enumerate(names)]
     return imports.groupBy("path").agg(*flags)
@@ -303,4 +310,4 @@ def strongest(corr: DataFrame, k: int = 10) -> DataFrame:
     strength = (corr.groupBy("name_a")
                 .agg(F.coalesce(F.sum(F.abs("corr")), F.lit(0.0)).alias("strength")))
     return top_k(strength.withColumnRenamed("name_a", "name"), k,
-                 [F.desc("strength"), F.asc("name")]).select("rank", "name", "strength")
+                 [F.desc(rounded("strength")), F.asc("name")]).select("rank", "name", "strength")

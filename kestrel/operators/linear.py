@@ -104,10 +104,7 @@ def ridge_from_gram(gram: np.ndarray, alpha: float, idx: Sequence[int] | None =
     restricts the fit to a subset of features (others get weight 0).
     """
     n, mx, my, c, v, idx, f = _centered(gram, idx)
-    if alpha == 0:
-        w = min_norm_solve(c, v)
-    else:
-        w = np.linalg.solve(c + alpha * np.eye(len(idx)), v)
+    w = min_norm_solve(c + alpha * np.eye(len(idx)), v)
     return LinearFit(float(my - mx @ w), _expand(f, idx, w))
 
 

@@ -25,13 +25,6 @@ from kestrel.operators.common import broadcast_if_small
 from kestrel.session import cut_lineage
 
 DEFAULT_RANGES = 64
-# Up to this many ordered rows per group are handled by one window task.
-SINGLE_RANGE_ROWS = 250_000
-# Up to this many distinct (group, value) pairs, quantiles use Spark's exact
-# percentile aggregate over value counts: its buffer holds one entry per
-# distinct value, a bound the planning job has just proven.
-COUNTED_QUANTILE_MAX = 1_000_000
-
 
 @dataclass(frozen=True)
 class RangePlan:
@@ -40,6 +33,13 @@ class RangePlan:
     cuts: tuple[float, ...]
 
 
+def _join_groups(df: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on group keys, where a NULL key is a group like any other."""
+    side = side.withColumnsRenamed({k: f"_side_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_side_{k}")) for k in keys]
+    return df.join(side, same).drop(*[f"_side_{k}" for k in keys])
+
+
 def _range_column(key: Column, cuts: Sequence[float]) -> Column:
     expr = None
     for i, c in enumerate(cuts):
@@ -51,11 +51,8 @@ def _range_column(key: Column, cuts: Sequence[float]) -> Column:
 
 
 def plan_ranges(df: DataFrame, key: str, groups: Sequence[str] = (),
-                ranges: int = DEFAULT_RANGES, split_above: int = SINGLE_RANGE_ROWS) -> RangePlan:
-    """Row count, group count and range cut points in one aggregate.
-
-    Tables of at most ``split_above`` rows keep one range per group.
-    """
+                ranges: int = DEFAULT_RANGES) -> RangePlan:
+    """Row count, group count and range cut points in one aggregate."""
     aggs = [F.count(F.lit(1)).alias("n")]
     if groups:
         aggs.append(F.count_distinct(F.struct(*groups)).alias("g"))
@@ -66,7 +63,7 @@ def plan_ranges(df: DataFrame, key: str, groups: Sequence[str] = (),
     rows = int(row["n"])
     n_groups = int(row["g"]) if groups else 1
     cuts: tuple[float, ...] = ()
-    if ranges > 1 and rows > split_above and row["q"]:
+    if ranges > 1 and row["q"]:
         cuts = tuple(sorted(set(float(q) for q in row["q"] if q is not None)))
     return RangePlan(rows, max(n_groups, 1), cuts)
 
@@ -97,7 +94,7 @@ def running_totals(df: DataFrame, key: str, sums: Sequence[str],
     offsets = broadcast_if_small(offsets, rows=(len(plan.cuts) + 1) * plan.groups)
     w_in = (Window.partitionBy(*groups, "_range").orderBy("_ok")
             .rowsBetween(Window.unboundedPreceding, -1))
-    out = ranged.join(offsets, [*groups, "_range"])
+    out = _join_groups(ranged, offsets, [*groups, "_range"])
     for c in sums:
         out = out.withColumn(f"{c}_before",
                              F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0)))
@@ -115,10 +112,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     Returns one row per group with one column per probability (``names``
     or ``q<i>``).
 
-    When the planning job shows at most ``COUNTED_QUANTILE_MAX`` distinct
-    (group, value) pairs, the counts go to Spark's exact ``percentile`` with
-    a frequency argument; beyond that, positions come from ranged running
-    totals, so no task ever holds an unbounded set of values.
+    The positions come from ranged running totals at every size, so no task
+    ever holds an unbounded set of values.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     keyed = list(groups) or ["_all"]
@@ -128,14 +123,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
               .groupBy(*keyed, v.alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
     plan = plan_ranges(counts.withColumn("_ok", F.col("_v")), "_ok", keyed, ranges)
-    if plan.rows <= COUNTED_QUANTILE_MAX:
-        qs = counts.groupBy(*keyed).agg(
-            F.percentile(F.col("_v"), [float(p) for p in probs], F.col("_c")).alias("_q"))
-        return qs.select(*[F.col(g) for g in groups],
-                         *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     placed = running_totals(counts, "_v", ["_c"], keyed, plan=plan)
     sizes = counts.groupBy(*keyed).agg(F.sum("_c").alias("_n"))
-    placed = placed.join(broadcast_if_small(sizes, rows=plan.groups), keyed)
+    placed = _join_groups(placed, broadcast_if_small(sizes, rows=plan.groups), keyed)
     aggs = []
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1) * F.lit(float(p))
@@ -156,24 +146,15 @@ def _holds(idx: Column) -> Column:
     return (F.col("_c_before") <= idx) & (idx < F.col("_c_before") + F.col("_c"))
 
 
-# Results up to this many rows are ranked by one window task.
-SINGLE_TASK_RANK_ROWS = 1_000_000
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                      partitions: int | None = None,
-                      single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """1-based consecutive positions in ``order`` over the whole table.
 
-    Small tables use one window task.  Larger ones are range-partitioned on
-    the full sort key (so one hot leading key is split by the tie-breaking
+    The rows are range-partitioned on the full sort key (so one hot leading key is split by the tie-breaking
     columns), checkpointed so that the partition each row landed in is
     fixed, counted per partition, and numbered inside each partition plus
     the broadcast offset of the partitions before it.
     """
-    n = df.count()
-    if n <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     spark = df.sparkSession
     parts = partitions or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = cut_lineage(df.repartitionByRange(parts, *order)

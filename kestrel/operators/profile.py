@@ -75,7 +75,7 @@ def null_counts(df: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls__{i}") for i, c in enumerate(cols)]
     wide = clean.agg(*aggs)
-    wide = wide.select("*", *[(F.col(f"nulls__{i}") / F.col("_rows")).alias(f"share__{i}")
+    wide = wide.select("*", *[F.try_divide(f"nulls__{i}", "_rows").alias(f"share__{i}")
                               for i in range(len(cols))])
     return _unpivot_one_row(wide, cols, [("nulls", "long"), ("share", "double")]) \
         .select("column", "nulls", "share")

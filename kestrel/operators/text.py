@@ -20,7 +20,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, RegexToke
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import hash_bucket_udf, tokens
+from kestrel.functions.text import tokens
 from kestrel.operators.common import broadcast_if_small, top_k
 
 VOCAB_SIZE = 1 << 18
@@ -53,17 +53,14 @@ def term_counts(docs: DataFrame, key: str, toks: str = "tokens",
 
 
 def hashed_term_counts(docs: DataFrame, key: str, toks: str = "tokens",
-                       buckets: int = HASH_BUCKETS, seed: int = 42) -> DataFrame:
-    """Per document and hash bucket, the number of its tokens in it.
-
-    Terms are hashed once per distinct term (a Python helper on the
-    distinct set) and joined back, so the per-token work stays on the JVM.
-    """
-    counts = term_occurrences(docs, key, toks)
-    distinct = counts.select("term").distinct()
-    hashed = distinct.select("term", hash_bucket_udf(buckets, seed)("term").alias("bucket"))
-    return (counts.join(hashed, "term")
-            .groupBy(key, "bucket").agg(F.sum("count").alias("count")))
+                       buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Per document and hash bucket, the number of its tokens in it."""
+    counted = HashingTF(numFeatures=buckets, inputCol=toks, outputCol="_tf").transform(docs)
+    vector = F.unwrap_udt("_tf")
+    cells = F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("count"))
+    return (counted.select(key, F.explode(cells).alias("c"))
+            .groupBy(key, F.col("c.bucket").alias("bucket"))
+            .agg(F.sum("c.count").cast("long").alias("count")))
 
 
 def tf_idf(counts: DataFrame, key: str, n_docs: int, min_doc_freq: int = 2) -> DataFrame:

@@ -16,7 +16,7 @@ from kestrel.operators.common import broadcast_if_small, rank_rows
 from kestrel.operators.ordered import exact_quantiles, global_row_number
 from kestrel.operators.profile import histogram
 from kestrel.session import keep, output_path
-from kestrel.sources.tables import read_table, read_written_csv, write_csv
+from kestrel.sources.tables import read_table, write_csv
 
 LEVELS = ("library", "module", "element")
 OWNER_EDGES = (1, 6, 11, 21, 100)
@@ -34,8 +34,7 @@ def select_repositories(spark: SparkSession, base: str, language: str = "Jupyter
                 "created_at", "stars")
     path = out or output_path(spark, "select_repositories")
     write_csv(ranked, path)
-    return read_written_csv(spark, path, "rank int, full_name string, clone_url string, "
-                            "description string, created_at timestamp, stars long")
+    return ranked
 
 
 def _status(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,7 @@ from kestrel.operators import features as FE
 from kestrel.operators import linear as L
 from kestrel.operators import metrics as M
 from kestrel.operators import models as MD
-from kestrel.operators.common import rank_rows, run_parallel
+from kestrel.operators.common import rank_rows, rounded, run_parallel
 from kestrel.operators.splits import fold_column, split_column
 from kestrel.plans.passengers import prepared_features
 from kestrel.session import keep, output_path
@@ -234,7 +234,7 @@ def feature_count_sweep(spark: SparkSession, base: str, folds: int = 5, seed: in
     scores = _score_candidates(lab, ids, weights, intercepts, list(range(1, n_f + 1)), True)
     aucs = M.auc_by_group(scores, "score", LABEL, ["cand", "fold"])
     mean = aucs.groupBy("cand").agg(F.avg("auc").alias("mean_auc"))
-    ranked = rank_rows(mean, [F.desc_nulls_last("mean_auc"), F.desc("cand")], "_r")
+    ranked = rank_rows(mean, [F.desc_nulls_last(rounded("mean_auc")), F.desc("cand")], "_r")
     return ranked.select(F.col("cand").cast("int").alias("k"), "mean_auc",
                          (F.col("_r") == 1).alias("best"))
 
@@ -266,7 +266,7 @@ def ridge_alpha_search(spark: SparkSession, base: str, folds: int = 5, seed: int
     mean = (aucs.groupBy("cand")
             .agg(F.avg(F.when(F.col("side") == "train", F.col("auc"))).alias("mean_train_auc"),
                  F.avg(F.when(F.col("side") == "test", F.col("auc"))).alias("mean_test_auc")))
-    ranked = rank_rows(mean, [F.desc_nulls_last("mean_test_auc"), F.asc("cand")])
+    ranked = rank_rows(mean, [F.desc_nulls_last(rounded("mean_test_auc")), F.asc("cand")])
     result = ranked.select(F.col("cand").alias("alpha"), "mean_train_auc", "mean_test_auc",
                            "rank").persist()
     best = result.filter(F.col("rank") == 1).first()

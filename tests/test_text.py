@@ -10,7 +10,7 @@ from collections import Counter
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 
-from kestrel.functions.text import ENGLISH_STOP_WORDS, _murmur3_32, bigrams, tokens, words
+from kestrel.functions.text import ENGLISH_STOP_WORDS, bigrams, tokens, words
 from kestrel.operators import text as TX
 from kestrel.plans.sentiment import post_targets
 
@@ -37,16 +37,13 @@ def test_stop_words_are_sparks_english_list(spark):
     assert list(ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
 
 
-def test_murmur3_matches_hashing_tf():
-    tf = HashingTF(numFeatures=1 << 18)
-    for term in ("a", "ab", "abc", "abcd", "hello", "café", "x" * 13, "😀"):
-        assert _murmur3_32(term.encode("utf-8"), 42) % (1 << 18) == tf.indexOf(term)
-
-
 def test_hashed_counts_add_colliding_terms(spark):
     df = spark.createDataFrame([("1", ["a", "b", "a"])], "post_id string, tokens array<string>")
     got = {r.bucket: r["count"] for r in TX.hashed_term_counts(df, "post_id", buckets=1).collect()}
     assert got == {0: 3}
+    got = {r.bucket: r["count"] for r in TX.hashed_term_counts(df, "post_id").collect()}
+    tf = HashingTF(numFeatures=1 << 18)
+    assert got == {tf.indexOf("a"): 2, tf.indexOf("b"): 1}
 
 
 def test_words(spark):
@@ -54,6 +51,12 @@ def test_words(spark):
     assert df.select(words("t").alias("w")).first().w == ["déjà", "vu", "y2k", "über", "café"]
 
 
+def test_words_are_cut_before_lower_casing(spark):
+    # The capital dotted I becomes two characters in lower case.
+    df = spark.createDataFrame([("\u0130stanbul",)], "t string")
+    assert df.select(words("t").alias("w")).first().w == ["i\u0307stanbul"]
+
+
 def test_targets_read_polarity(spark):
     rows = [(" 4 ", "1", "t"), ("0", "2", "t"), (None, "3", "t"), ("polarity", "id", "text"),
             ("4", "1", "t")]
