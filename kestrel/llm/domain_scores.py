@@ -22,8 +22,8 @@ from kestrel.operators.common import broadcast_if_small
 VOCABULARY = 60_000
 """The most frequent words of the corpus; all others are one unknown word."""
 
-PAIR_BITS = 21
-"""Bigram counts are kept in 2**21 slots, so the model's size does not follow the corpus."""
+PAIR_BITS = 20
+"""Bigram counts are kept in 2**20 slots, so the model's size does not follow the corpus."""
 
 BIGRAM_WEIGHT = 0.5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -84,7 +84,8 @@ def count_models(docs: DataFrame, vocabulary: dict[str, int]) -> Counts:
     table = stored(table, "bigram_counts")
     counts = Counts(np.zeros((2, VOCABULARY + 1), np.float32), np.zeros((2, 1 << PAIR_BITS), np.float32))
     for kind, into in (("word", counts.words), ("pair", counts.pairs)):
-        rows = table.filter(F.col("kind") == kind).select("slot", "curated", "n").toPandas()
+        rows = table.filter(F.col("kind") == kind).select(
+            F.col("slot").cast("int"), F.col("curated").cast("float"), F.col("n").cast("float")).toPandas()
         into[0, rows["slot"]], into[1, rows["slot"]] = rows["curated"], rows["n"]
     return counts
 
@@ -141,7 +142,7 @@ def document_domain_scores(spark: SparkSession, base: str) -> DataFrame:
     except for a fifth of the labels that is held out."""
     good = (read(spark, base, "labels").filter((F.col("quality") == 1) & ~held_out())
             .select("doc_id").distinct().withColumn("good", F.lit(True)))
-    docs = (read(spark, base, "documents").select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
-            .withColumn("curated", F.col("good").isNotNull()))
+    docs = (read(spark, base, "documents").select("doc_id", "text")
+            .join(broadcast_if_small(good), "doc_id", "left").withColumn("curated", F.col("good").isNotNull()))
     vocabulary = learn_vocabulary(docs)
     return score_texts(docs, vocabulary, count_models(docs, vocabulary))

@@ -42,32 +42,30 @@ class Bins(NamedTuple):
 def fix_dominant(counts: Counter[int], capacity: int) -> list[Bins]:
     """Take out sets of pieces that some best packing holds; ``counts`` keeps the rest.
 
-    For the longest piece ``a``, let ``b`` be the longest other piece that fits
-    beside it.  The pair is fixed if it fills the sequence, if no two pieces
+    For each piece ``a``, longest first, let ``b`` be the longest other piece that
+    fits beside it.  The pair is fixed if it fills the sequence, if no two pieces
     fit beside ``a``, or if at most two do and no such two exceed ``b``: any
     other companions of ``a`` could then change places with ``b``.
     """
-    fixed, kept = [], Counter()
+    fixed = []
     lengths = sorted(n for n, c in counts.items() if c)
-    while lengths:
-        a = lengths[-1]
+    for a in reversed(list(lengths)):
         room = capacity - a
-        single = counts[a] == 1
-        fits = [n for n in lengths[:bisect_right(lengths, room)] if n < a or not single]
-        if not fits:
-            fixed.append(Bins(counts[a], ((a, 1),)))
-            counts[a] = 0
-        elif fits[-1] == room or _at_most_one_more(fits, counts, a, room) or _no_better_two(fits, counts, a, room):
-            b = fits[-1]
-            n = counts[a] // 2 if a == b else min(counts[a], counts[b])
-            fixed.append(Bins(n, ((a, 2),) if a == b else ((a, 1), (b, 1))))
-            counts[a] -= n
-            counts[b] -= n
-        else:
-            kept[a] = counts[a]
-            counts[a] = 0
-        lengths = [n for n in lengths if counts[n]]
-    counts.update(kept)
+        while counts[a]:
+            fits = [n for n in lengths[:bisect_right(lengths, room)] if n != a or counts[a] > 1]
+            if not fits:
+                fixed.append(Bins(counts[a], ((a, 1),)))
+                counts[a] = 0
+            elif fits[-1] == room or _at_most_one_more(fits, counts, a, room) or _no_better_two(
+                    fits, counts, a, room):
+                b = fits[-1]
+                n = counts[a] // 2 if a == b else min(counts[a], counts[b])
+                fixed.append(Bins(n, ((a, 2),) if a == b else ((a, 1), (b, 1))))
+                counts[a] -= n
+                counts[b] -= n
+            else:
+                break
+            lengths = [n for n in lengths if counts[n]]
     return fixed
 
 
