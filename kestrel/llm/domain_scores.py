@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import held_out, read, stored
@@ -49,7 +49,10 @@ def _pairs(ids: np.ndarray) -> np.ndarray:
 
 
 def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """Numbers from 1 for the most frequent words of all texts; ties go by the word."""
+    """Numbers from 1 for the most frequent words of all texts, at most ``size``.
+
+    Words that are equally frequent are all taken or all left out.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = Counter()
@@ -58,9 +61,15 @@ def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
             yield pa.RecordBatch.from_pydict({
                 "word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
-    top = (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size).select("word").toPandas())
-    return {w: i for i, w in enumerate(top["word"], 1)}
+    words = stored(docs.select("text").mapInArrow(count, "word string, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    # The counts that occur are few, and only the words that are kept reach the driver.
+    frequent = Window.orderBy(F.desc("n"))
+    least = (words.groupBy("n").agg(F.count("*").alias("words"))
+             .withColumn("so_far", F.sum("words").over(frequent)).filter(F.col("so_far") <= size)
+             .agg(F.min("n")).first()[0])
+    top = words.filter(F.col("n") >= least).select("word").toPandas() if least else {"word": []}
+    return {w: i for i, w in enumerate(sorted(top["word"]), 1)}
 
 
 def count_models(docs: DataFrame, vocabulary: dict[str, int]) -> Counts:
