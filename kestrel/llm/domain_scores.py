@@ -22,8 +22,8 @@ from kestrel.operators.common import broadcast_if_small
 VOCABULARY = 60_000
 """The most frequent words of the corpus; all others are one unknown word."""
 
-PAIR_BITS = 20
-"""Bigram counts are kept in 2**20 slots, so the model's size does not follow the corpus."""
+PAIR_BITS = 19
+"""Bigram counts are kept in 2**19 slots, so the model's size does not follow the corpus."""
 
 BIGRAM_WEIGHT = 0.5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -90,7 +90,8 @@ def count_models(docs: DataFrame, vocabulary: dict[str, int]) -> Counts:
 
     table = (docs.select("text", "curated").mapInArrow(count, "kind string, slot long, curated long, n long")
              .groupBy("kind", "slot").agg(F.sum("curated").alias("curated"), F.sum("n").alias("n")))
-    table = stored(table, "bigram_counts")
+    # Small partitions send small results, which need no transfer buffers on the driver.
+    table = stored(table, "bigram_counts").repartition(64)
     counts = Counts(np.zeros((2, VOCABULARY + 1), np.float32), np.zeros((2, 1 << PAIR_BITS), np.float32))
     for kind, into in (("word", counts.words), ("pair", counts.pairs)):
         rows = table.filter(F.col("kind") == kind).select(
