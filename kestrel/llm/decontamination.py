@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -60,25 +61,35 @@ class _Templates(dict):
 _templates = _Templates()
 
 
-def template(text: str | None) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Hashes of a text's template words, the words, and where the placeholders are.
+class Template(NamedTuple):
+    """The words of a text in their template form."""
 
-    A word with a capital inside a sentence is a name.
-    """
+    hashes: np.ndarray
+    slots: np.ndarray
+    """Which words became placeholders."""
+    raw: list[str]
+    """The text's pieces, of which those at ``places`` are the words."""
+    places: np.ndarray
+
+    def values(self, at: int, size: int) -> list[str]:
+        """What the placeholders among ``size`` words from ``at`` stand for."""
+        own = slice(at, at + size)
+        return [_EDGE.sub("", self.raw[i]).lower() for i in self.places[own][self.slots[own]]]
+
+
+def template(text: str | None) -> Template:
+    """A word with a capital inside a sentence is a name; numbers and units are told by their form."""
     raw = (text or "").replace("\n", " \n ").replace("\t", " ").split(" ")
     found = np.fromiter(map(_templates.__getitem__, raw), np.uint64, len(raw))
-    real = found > 7
-    starts = np.concatenate([[True], (found[:-1] & np.uint64(_START)) > 0])
-    # What carries no word passes a sentence's start on to the next word.
-    last = np.maximum.accumulate(np.where(real, np.arange(len(found)), -1))
-    broken = np.concatenate([[0], np.cumsum(starts)])
-    before = np.concatenate([[-1], last[:-1]])
-    starts = broken[1:] > broken[before + 1]
-    kind = (found & np.uint64(_KIND)) > 0
-    name = ((found & np.uint64(_CAPITAL)) > 0) & ~starts & ~kind
-    hashes = np.where(name, _NAME_HASH, found & ~np.uint64(7))
-    at = np.flatnonzero(real)
-    return hashes[at], [raw[i] for i in at] if len(at) < len(raw) else raw, (name | kind)[at]
+    places = np.flatnonzero(found > 7)
+    words = found[places]
+    starts = np.ones(len(places), dtype=bool)
+    if len(places) > 1:
+        # What carries no word passes a sentence's start on to the next word.
+        starts[1:] = np.bitwise_or.reduceat(found, places)[:-1] & np.uint64(_START)
+    kind = (words & np.uint64(_KIND)) > 0
+    name = ((words & np.uint64(_CAPITAL)) > 0) & ~starts & ~kind
+    return Template(np.where(name, _NAME_HASH, words & ~np.uint64(7)), name | kind, raw, places)
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -90,10 +101,6 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _values(words: list[str], slots: np.ndarray, at: int, size: int) -> list[str]:
-    return [_EDGE.sub("", words[i]).lower() for i in range(at, at + size) if slots[i]]
-
-
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """(item_id, size, window, n_windows, item_values): distinct windows of each benchmark text.
 
@@ -104,13 +111,13 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         for b in batches:
             rows = []
             for item, text in zip(b["item_id"].to_pylist(), b["text"].to_pylist(), strict=True):
-                hashes, words, slots = template(text)
-                if len(words) < MIN_WORDS:
+                own = template(text)
+                if len(own.hashes) < MIN_WORDS:
                     continue
-                size = min(WINDOW, len(words))
-                found, at = np.unique(windows(hashes, size), return_index=True)
+                size = min(WINDOW, len(own.hashes))
+                found, at = np.unique(windows(own.hashes, size), return_index=True)
                 rows += [{"item_id": item, "size": size, "window": int(w.view(np.int64)),
-                          "n_windows": len(found), "item_values": _values(words, slots, i, size)}
+                          "n_windows": len(found), "item_values": own.values(i, size)}
                          for w, i in zip(found, at, strict=True)]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("item_id", pa.int64()), ("size", pa.int32()), ("window", pa.int64()),
@@ -126,13 +133,13 @@ def _matches(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFrame:
         for b in batches:
             rows = []
             for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"].to_pylist(), strict=True):
-                hashes, words, slots = template(text)
+                own = template(text)
                 for size, sought in wanted.items():
-                    own = windows(hashes, size)
-                    place = np.minimum(np.searchsorted(sought, own), len(sought) - 1)
-                    at = np.flatnonzero(sought[place] == own)
-                    rows += [{"doc_id": doc_id, "window": int(own[i].view(np.int64)),
-                              "doc_values": _values(words, slots, i, size)} for i in at]
+                    found = windows(own.hashes, size)
+                    place = np.minimum(np.searchsorted(sought, found), len(sought) - 1)
+                    at = np.flatnonzero(sought[place] == found)
+                    rows += [{"doc_id": doc_id, "window": int(found[i].view(np.int64)),
+                              "doc_values": own.values(i, size)} for i in at]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("doc_id", pa.int64()), ("window", pa.int64()), ("doc_values", pa.list_(pa.string()))]))
 
