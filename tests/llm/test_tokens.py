@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -27,8 +28,13 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+@cache
+def tokenizer():
+    return Tokenizer.from_file(tokenizer_file())
+
+
 def library(text):
-    return Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids
+    return tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def crc(ids):
