@@ -3,148 +3,165 @@
 Two bigram models with one vocabulary and one smoothing are counted, one over
 texts labelled as good and one over all texts.  The mean difference of their
 losses per word ranks the texts; below zero a text is nearer to the curated ones.
+
+Every word and bigram of the corpus keeps its own count, in a written table that
+grows with the corpus.  The bigrams of each text are joined to it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import held_out, read, stored
 from kestrel.operators.common import broadcast_if_small
 
-VOCABULARY = 60_000
-"""The most frequent words of the corpus; all others are one unknown word."""
+BIGRAM_WEIGHT = 0.5
+
+UNSEEN = 0.001
+"""Count added to every word; small, since the rare words of a whole corpus are many."""
 
-PAIR_BITS = 19
-"""Bigram counts are kept in 2**19 slots, so the model's size does not follow the corpus."""
+SPREAD = 20_000
+"""A bigram found more often is joined in several parts, each of about so many rows."""
 
-BIGRAM_WEIGHT = 0.5
+MEMO_WORDS = 500_000
+_ROWS = 1000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Counts(NamedTuple):
-    """Row 0 counts the curated texts, row 1 all texts."""
+class _Keys(dict):
+    """64-bit key of each word; 0 stands for the start of a text."""
 
-    words: np.ndarray
-    pairs: np.ndarray
+    def __missing__(self, word: str) -> int:
+        key = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")) or 1
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        self[word] = key
+        return key
 
 
-def _ids(text: str | None, vocabulary: dict[str, int]) -> np.ndarray:
-    words = (text or "").lower().split()
-    return np.fromiter((vocabulary.get(w, 0) for w in words), np.int64, len(words))
+_keys = _Keys()
 
 
-def _pairs(ids: np.ndarray) -> np.ndarray:
-    """Slot of each word with the one before it; the first follows the unknown word."""
-    before = np.concatenate([[0], ids[:-1]]).astype(np.uint64)
-    return ((before * np.uint64(VOCABULARY + 1) + ids.astype(np.uint64)) * _MIX
-            >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+def _bigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word of the texts with the one before it, and the number of words of each text."""
+    split = [(t or "").lower().split() for t in texts]
+    sizes = np.array([len(w) for w in split], dtype=np.int64)
+    words = np.fromiter((_keys[w] for text in split for w in text), np.uint64, int(sizes.sum()))
+    before = np.roll(words, 1)
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    return before, words, sizes
 
 
-def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """Numbers from 1 for the most frequent words of all texts, at most ``size``.
+def _times(x: np.ndarray) -> np.ndarray:
+    """How often each value occurs."""
+    _, at, n = np.unique(x, return_inverse=True, return_counts=True)
+    return n[at]
 
-    Words that are equally frequent are all taken or all left out.
-    """
+
+def count_bigrams(docs: DataFrame) -> DataFrame:
+    """(before, word, curated, n): occurrences in the curated texts and in all, for (text, curated)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = Counter()
-            for text in b["text"].to_pylist():
-                found.update((text or "").lower().split())
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
-
-    words = stored(docs.select("text").mapInArrow(count, "word string, n long")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    # The counts that occur are few, and only the words that are kept reach the driver.
-    frequent = Window.orderBy(F.desc("n"))
-    least = (words.groupBy("n").agg(F.count("*").alias("words"))
-             .withColumn("so_far", F.sum("words").over(frequent)).filter(F.col("so_far") <= size)
-             .agg(F.min("n")).first()[0])
-    top = words.filter(F.col("n") >= least).select("word").toPandas() if least else {"word": []}
-    return {w: i for i, w in enumerate(sorted(top["word"]), 1)}
-
-
-def count_models(docs: DataFrame, vocabulary: dict[str, int]) -> Counts:
-    """Count both models over (text, curated)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start in range(0, b.num_rows, _ROWS):
+                rows = b.slice(start, _ROWS)
+                before, words, sizes = _bigrams(rows["text"].to_pylist())
+                curated = np.repeat(np.array(rows["curated"].to_pylist(), dtype=bool), sizes)
+                _, first, own = np.unique(before * _MIX + words, return_index=True, return_inverse=True)
+                yield pa.RecordBatch.from_pydict({
+                    "before": before[first].view(np.int64), "word": words[first].view(np.int64),
+                    "curated": np.bincount(own, curated, len(first)).astype(np.int64),
+                    "n": np.bincount(own, minlength=len(first)).astype(np.int64)})
+
+    return stored(docs.select("text", "curated").mapInArrow(count, "before long, word long, curated long, n long")
+                  .groupBy("before", "word").agg(F.sum("curated").alias("curated"), F.sum("n").alias("n")),
+                  "bigram_counts")
+
+
+def _text_bigrams(docs: DataFrame) -> DataFrame:
+    """Distinct bigrams of each text with their own counts; a text without words has one row of zeros."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for start in range(0, b.num_rows, 1000):
-                rows = b.slice(start, 1000)
-                ids = [_ids(t, vocabulary) for t in rows["text"].to_pylist()]
-                curated = np.repeat(np.array(rows["curated"].to_pylist(), dtype=bool), [len(x) for x in ids])
-                pairs = [_pairs(x) for x in ids if len(x)]
-                for kind, slots in (("word", np.concatenate(ids)), ("pair", np.concatenate(pairs or ids))):
-                    found, own = np.unique(slots, return_inverse=True)
-                    yield pa.RecordBatch.from_pydict({
-                        "kind": pa.array([kind] * len(found), pa.string()), "slot": found.astype(np.int64),
-                        "curated": np.bincount(own, curated, len(found)).astype(np.int64),
-                        "n": np.bincount(own, minlength=len(found)).astype(np.int64)})
-
-    table = (docs.select("text", "curated").mapInArrow(count, "kind string, slot long, curated long, n long")
-             .groupBy("kind", "slot").agg(F.sum("curated").alias("curated"), F.sum("n").alias("n")))
-    # Small partitions send small results, which need no transfer buffers on the driver.
-    table = stored(table, "bigram_counts").repartition(64)
-    counts = Counts(np.zeros((2, VOCABULARY + 1), np.float32), np.zeros((2, 1 << PAIR_BITS), np.float32))
-    for kind, into in (("word", counts.words), ("pair", counts.pairs)):
-        rows = table.filter(F.col("kind") == kind).select(
-            F.col("slot").cast("int"), F.col("curated").cast("float"), F.col("n").cast("float")).toPandas()
-        into[0, rows["slot"]], into[1, rows["slot"]] = rows["curated"], rows["n"]
-    return counts
-
-
-def losses(ids: np.ndarray, counts: Counts, curated: bool) -> np.ndarray:
-    """Mean loss per word under both models, in nats, without the text's own counts.
+            for start in range(0, b.num_rows, _ROWS):
+                rows = b.slice(start, _ROWS)
+                before, words, sizes = _bigrams(rows["text"].to_pylist())
+                parts = [[np.zeros(0, np.int64)] * 6]
+                for i, (end, size) in enumerate(zip(np.cumsum(sizes), sizes, strict=True)):
+                    p, w = before[end - size:end], words[end - size:end]
+                    _, first, n = np.unique(p * _MIX + w, return_index=True, return_counts=True)
+                    parts.append([np.full(len(first), i), p[first].view(np.int64), w[first].view(np.int64),
+                                  n, _times(p)[first], _times(w)[first]] if size else
+                                 [np.array([x]) for x in (i, 0, 0, 0, 0, 0)])
+                owner, *found = (np.concatenate(x) for x in zip(*parts, strict=True))
+                starts = np.diff(owner, prepend=-1) != 0
+                texts = rows.select(["doc_id", "digest", "curated"]).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays(
+                    [*texts.columns, pa.array(starts.astype(np.int32)), *(pa.array(x) for x in found)],
+                    ["doc_id", "digest", "curated", "copies", "before", "word", "own", "own_before", "own_word"])
+
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text", "curated").mapInArrow(
+        cut, "doc_id long, digest long, curated boolean, copies int, before long, word long, "
+             "own long, own_before long, own_word long")
+
+
+def _loss(model: str, totals: dict[str, int]) -> Column:
+    """Loss of a bigram's occurrences in one text, in nats, without the text's own counts.
 
     Leaving its own counts out keeps a text from looking familiar because it
     was counted.
     """
-    pairs, before = _pairs(ids), np.concatenate([[0], ids[:-1]])
-
-    def own(x: np.ndarray) -> np.ndarray:
-        _, at, n = np.unique(x, return_inverse=True, return_counts=True)
-        return n[at]
-
-    out, total = np.zeros(2), counts.words.sum(1, dtype=np.float64)
-    own_pairs, own_words = own(pairs), own(ids)
-    _, at = np.unique(before, return_inverse=True)
-    own_before = np.bincount(at)[at]
-    for m in range(2):
-        less = 1 if m or curated else 0
-        # Both models are brought to the size of the curated one before smoothing.
-        scale = total[0] / total[m] if total[0] and total[m] else 1.0
-        pair = np.maximum(counts.pairs[m, pairs] - less * own_pairs, 0) * scale
-        context = np.maximum(counts.words[m, before] - less * own_before, 0) * scale
-        word = np.maximum(counts.words[m, ids] - less * own_words, 0) * scale
-        single = (word + 0.5) / (total[0] + 0.5 * (VOCABULARY + 1))
-        follows = np.minimum((pair + single) / (context + 1), 1)
-        out[m] = -np.log(BIGRAM_WEIGHT * follows + (1 - BIGRAM_WEIGHT) * single).mean()
-    return out
-
-
-def score_texts(docs: DataFrame, vocabulary: dict[str, int], counts: Counts) -> DataFrame:
+    size = totals["curated"]
+    # Both models are brought to the size of the curated one before smoothing.
+    scale = size / totals[model] if size and totals[model] else 1.0
+    counted = F.lit(1) if model == "n" else F.col("curated").cast("int")
+
+    def others(kind: str, own: str) -> Column:
+        return F.greatest(F.col(f"{kind}_{model}") - counted * F.col(own), F.lit(0)) * scale
+
+    single = (others("word", "own_word") + UNSEEN) / (size + UNSEEN * totals["words"])
+    follows = F.least((others("pair", "own") + single) / (others("before", "own_before") + 1), F.lit(1.0))
+    return -F.col("own") * F.log(BIGRAM_WEIGHT * follows + (1 - BIGRAM_WEIGHT) * single)
+
+
+def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """(doc_id, n_words, curated_loss, corpus_loss, difference) for (doc_id, text, curated).
 
-    A text without words, or null, has losses and difference 0.
+    ``counts`` are those of ``count_bigrams`` over the same texts.  A text
+    without words, or null, has losses and difference 0.
     """
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            ids = [_ids(t, vocabulary) for t in b["text"].to_pylist()]
-            found = np.array([losses(x, counts, c) if len(x) else (0.0, 0.0)
-                              for x, c in zip(ids, b["curated"].to_pylist(), strict=True)]).reshape(-1, 2)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": b["doc_id"], "n_words": pa.array([len(x) for x in ids], pa.int64()),
-                "curated_loss": found[:, 0], "corpus_loss": found[:, 1], "difference": found[:, 0] - found[:, 1]})
-
-    return docs.select("doc_id", "text", "curated").mapInArrow(
-        score, "doc_id long, n_words long, curated_loss double, corpus_loss double, difference double")
+    def summed(key: str) -> DataFrame:
+        return stored(counts.groupBy(key).agg(F.sum("curated").alias(f"{key}_curated"), F.sum("n").alias(f"{key}_n")),
+                      f"{key}_counts")
+
+    words, before = summed("word"), summed("before")
+    totals = {k: v or 0 for k, v in words.agg(
+        F.sum("word_curated").alias("curated"), F.sum("word_n").alias("n"),
+        F.count("*").alias("words")).first().asDict().items()}
+    pair, parts = F.xxhash64("before", "word"), F.ceil(F.col("n") / max(SPREAD, totals["n"] // 100_000))
+    known = (counts.join(broadcast_if_small(words, rows=totals["words"]), "word")
+             .join(broadcast_if_small(before, rows=totals["words"]), "before")
+             .select(pair.alias("pair"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+                     F.col("curated").alias("pair_curated"), F.col("n").alias("pair_n"),
+                     "word_curated", "word_n", "before_curated", "before_n"))
+    frequent = counts.select(pair.alias("pair"), parts.alias("parts")).filter("parts > 1")
+    text = F.xxhash64("doc_id", "digest")
+    # Texts without words get a key of their own, so that they don't meet in one task.
+    own = (_text_bigrams(docs).withColumn("pair", F.when(F.col("own") > 0, pair).otherwise(text)).drop("before", "word")
+           .join(F.broadcast(frequent), "pair", "left")
+           .withColumn("part", F.coalesce(F.pmod(text, F.col("parts")), F.lit(0).cast("long"))).drop("parts"))
+    mean = lambda model: F.coalesce(F.try_divide(F.sum(_loss(model, totals)), F.sum("own")), F.lit(0.0))
+    return (own.join(known, ["pair", "part"], "left").groupBy("doc_id", "digest", "curated")
+            .agg(F.sum("copies").alias("copies"), F.sum("own").alias("n"),
+                 mean("curated").alias("curated_loss"), mean("n").alias("corpus_loss"))
+            # Rows that are the same in all columns were summed together.
+            .select("doc_id", (F.col("n") / F.col("copies")).cast("long").alias("n_words"), "curated_loss", "corpus_loss",
+                    (F.col("curated_loss") - F.col("corpus_loss")).alias("difference"),
+                    F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).drop("copy"))
 
 
 def document_domain_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -154,5 +171,4 @@ def document_domain_scores(spark: SparkSession, base: str) -> DataFrame:
             .select("doc_id").distinct().withColumn("good", F.lit(True)))
     docs = (read(spark, base, "documents").select("doc_id", "text")
             .join(broadcast_if_small(good), "doc_id", "left").withColumn("curated", F.col("good").isNotNull()))
-    vocabulary = learn_vocabulary(docs)
-    return score_texts(docs, vocabulary, count_models(docs, vocabulary))
+    return score_texts(docs, count_bigrams(docs))

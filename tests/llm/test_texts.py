@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,13 +94,39 @@ def test_toxicity(spark):
 def test_domain_scores(spark):
     rows = [(i, ("good " if i % 2 else "bad ") * 9 + f"x{i}", i % 2 == 1) for i in range(40)] + [(99, None, False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, curated boolean")
-    vocabulary = domain_scores.learn_vocabulary(docs)
-    got = {r.doc_id: r for r in domain_scores.score_texts(
-        docs, vocabulary, domain_scores.count_models(docs, vocabulary)).collect()}
+    got = {r.doc_id: r for r in domain_scores.score_texts(docs, domain_scores.count_bigrams(docs)).collect()}
     assert got[99].difference == 0 and got[99].n_words == 0
     assert max(got[i].difference for i in range(1, 40, 2)) < min(got[i].difference for i in range(0, 40, 2))
 
 
+def test_domain_counts_are_exact_at_any_size(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "SPREAD", 3)
+    rng = random.Random(4)
+    texts = ["the same " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(3000)) for _ in range(250)]
+    docs = spark.createDataFrame([(i, t, i % 2 == 0) for i, t in enumerate([*texts, texts[0]])],
+                                 "doc_id long, text string, curated boolean")
+    docs = docs.unionByName(docs.filter("doc_id = 1"))
+    counts = domain_scores.count_bigrams(docs)
+    rows = [t.split() for t in [*texts, texts[0], texts[1]]]
+    assert counts.count() == len({p for w in rows for p in zip(["", *w], w, strict=False)})
+    got = domain_scores.score_texts(docs, counts).collect()
+    assert sorted(r.doc_id for r in got) == sorted([*range(251), 1])
+    assert {r.n_words for r in got} == {3002}
+
+    curated = [*range(0, 251, 2)]
+    pairs, words, before = (Counter() for _ in range(3))
+    for i in curated:
+        pairs.update(zip(["", *rows[i]], rows[i], strict=False))
+        words.update(rows[i])
+        before.update(["", *rows[i][:-1]])
+    total, size = sum(words.values()), len({w for r in rows for w in r})
+    loss = 0
+    for p, w in zip(["", *rows[3]], rows[3], strict=False):
+        single = (words[w] + domain_scores.UNSEEN) / (total + domain_scores.UNSEEN * size)
+        loss -= math.log(0.5 * min((pairs[p, w] + single) / (before[p] + 1), 1) + 0.5 * single)
+    assert next(r.curated_loss for r in got if r.doc_id == 3) == pytest.approx(loss / 3002)
+
+
 @pytest.mark.parametrize("record, turns", [
     ('{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": null}]}',
      [("user", "a"), ("assistant", "")]),
