@@ -3,7 +3,7 @@
 Texts are reduced to templates: numbers, names and units become placeholders
 of their kind.  Windows of templates are joined by hash.  A match counts only
 if the changed values are consistent: one benchmark value must stand for one
-value of the document wherever it occurs.
+value of the document throughout a passage.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, size, window, n_windows, item_values): distinct windows of each benchmark text.
+    """(item_id, size, window, place, n_windows, item_values): all windows of each benchmark text.
 
     A text of under eight words is one window; null texts and those of under
     five words give none.
@@ -115,45 +115,64 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                 if len(own.hashes) < MIN_WORDS:
                     continue
                 size = min(WINDOW, len(own.hashes))
-                found, at = np.unique(windows(own.hashes, size), return_index=True)
-                rows += [{"item_id": item, "size": size, "window": int(w.view(np.int64)),
+                found = windows(own.hashes, size)
+                rows += [{"item_id": item, "size": size, "window": int(w.view(np.int64)), "place": i,
                           "n_windows": len(found), "item_values": own.values(i, size)}
-                         for w, i in zip(found, at, strict=True)]
+                         for i, w in enumerate(found)]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("item_id", pa.int64()), ("size", pa.int32()), ("window", pa.int64()),
-                ("n_windows", pa.int64()), ("item_values", pa.list_(pa.string()))]))
+                ("place", pa.int64()), ("n_windows", pa.int64()), ("item_values", pa.list_(pa.string()))]))
 
     return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        cut, "item_id long, size int, window long, n_windows long, item_values array<string>")
+        cut, "item_id long, size int, window long, place long, n_windows long, item_values array<string>")
 
 
 def _matches(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFrame:
-    """(doc_id, window, doc_values): the documents' windows among the wanted ones."""
+    """(doc_id, digest, window, doc_place, doc_values): the documents' windows among the wanted ones.
+
+    The digest of the text tells documents with one id apart.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
             for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"].to_pylist(), strict=True):
-                own = template(text)
+                own, digest = template(text), None
                 for size, sought in wanted.items():
                     found = windows(own.hashes, size)
                     place = np.minimum(np.searchsorted(sought, found), len(sought) - 1)
                     at = np.flatnonzero(sought[place] == found)
-                    rows += [{"doc_id": doc_id, "window": int(found[i].view(np.int64)),
-                              "doc_values": own.values(i, size)} for i in at]
+                    if len(at) and digest is None:
+                        digest = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
+                    rows += [{"doc_id": doc_id, "digest": digest, "window": int(found[i].view(np.int64)),
+                              "doc_place": int(i), "doc_values": own.values(i, size)} for i in at]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("doc_id", pa.int64()), ("window", pa.int64()), ("doc_values", pa.list_(pa.string()))]))
+                ("doc_id", pa.int64()), ("digest", pa.int64()), ("window", pa.int64()),
+                ("doc_place", pa.int64()), ("doc_values", pa.list_(pa.string()))]))
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, window long, doc_values array<string>")
+        find, "doc_id long, digest long, window long, doc_place long, doc_values array<string>")
+
+
+def _consistent(places: DataFrame, keys: list[str], min_share: float) -> DataFrame:
+    """(doc_id, item_id, share, changed) for the groups of matched places that make a leak."""
+    values = F.array_distinct(F.flatten(F.collect_list("pairs")))
+    return (places.groupBy(*keys)
+            .agg((F.size(F.collect_set("place")) / F.first("n_windows")).alias("share"), values.alias("v"))
+            .filter(F.col("share") >= min_share)
+            .filter(F.size("v") == F.size(F.array_distinct(F.transform("v", lambda x: x["item_values"]))))
+            .select("doc_id", "item_id", "share",
+                    F.exists("v", lambda x: x["item_values"] != x["doc_values"]).alias("changed")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, item_id, share, changed): documents that hold a benchmark text.
 
     ``share`` is the part of the text's windows found in the document, and
-    ``changed`` tells whether any number, name or unit differs.  The benchmark
-    is compared in blocks of bounded size, each with all documents.  Null texts
-    match nothing; rows that share an id are taken as one document.
+    ``changed`` tells whether any number, name or unit differs; if a document
+    holds a text several times, both describe the passage that matches best.
+    The benchmark is compared in blocks of bounded size, each with all
+    documents.  Null texts match nothing; rows that share an id are taken as
+    one document.
     """
     known = stored(benchmark_windows(benchmark), "benchmark_windows")
     blocks = -(-known.count() // BLOCK_WINDOWS)
@@ -167,17 +186,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         found = hits if found is None else found.unionByName(hits)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double, changed boolean")
-    pairs = F.arrays_zip("item_values", "doc_values")
-    # A benchmark text bounds how many different values a document can match it with.
-    per_window = found.groupBy("doc_id", "item_id", "window").agg(
-        F.first("n_windows").alias("n_windows"), F.min(pairs).alias("pairs"))
-    values = F.array_distinct(F.flatten(F.collect_list("pairs")))
-    return (per_window.groupBy("doc_id", "item_id")
-            .agg((F.count("*") / F.first("n_windows")).alias("share"), values.alias("v"))
-            .filter(F.col("share") >= min_share)
-            .filter(F.size("v") == F.size(F.array_distinct(F.transform("v", lambda x: x["item_values"]))))
-            .select("doc_id", "item_id", "share",
-                    F.exists("v", lambda x: x["item_values"] != x["doc_values"]).alias("changed")))
+    places = stored(found.select(
+        "doc_id", "digest", "item_id", "place", "n_windows", (F.col("doc_place") - F.col("place")).alias("shift"),
+        F.arrays_zip("item_values", "doc_values").alias("pairs")), "benchmark_matches")
+    # Places at one distance are one passage, whatever else the document holds.
+    passages = _consistent(places, ["doc_id", "digest", "item_id", "shift"], min_share)
+    # Words put in or left out change the distance within a passage, so each place
+    # is also matched wherever it fits best.
+    differs = F.exists("pairs", lambda x: x["item_values"] != x["doc_values"])
+    nearest = places.groupBy("doc_id", "item_id", "place").agg(
+        F.first("n_windows").alias("n_windows"), F.min(F.struct(differs, "pairs"))["pairs"].alias("pairs"))
+    edited = _consistent(nearest, ["doc_id", "item_id"], min_share)
+    best = F.max(F.struct("share", (~F.col("changed")).alias("same")))
+    return (passages.unionByName(edited).groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .select("doc_id", "item_id", "best.share", (~F.col("best.same")).alias("changed")))
 
 
 def document_leaks(spark: SparkSession, base: str) -> DataFrame:

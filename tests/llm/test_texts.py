@@ -79,6 +79,21 @@ def test_leaks_with_changed_values(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_beside_variants_of_the_same_text(spark):
+    item = "we counted 5 red apples in the old basket and 7 green pears in the new basket before lunch"
+    variant = item.replace("5", "3").replace("7", "9")
+    other = item.replace("5", "7")
+    repeats = "add 5 to the sum of all and then add 7 to the sum of all and then add 9 to the sum of all"
+    long = f"{item} and then wrote every number down on one long paper list for the new cook"
+    edited = long.replace("before lunch", "before our late lunch")
+    docs = frame(spark, [f"{variant} . {item}", f"{item} . {other} . {variant}", f"so {repeats}", variant, edited])
+    benchmark = spark.createDataFrame([(1, item), (2, repeats), (3, long)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.share, r.changed) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert (4, 3) in got and not got[4, 3][1]
+    assert {k: v for k, v in got.items() if k[0] < 4 and k[1] < 3} == {
+        (0, 1): (1, False), (1, 1): (1, False), (2, 2): (1, False), (3, 1): (1, True)}
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("aeioutnrs", k=6)) for _ in range(200)]
