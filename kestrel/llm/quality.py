@@ -119,7 +119,9 @@ def default_rules() -> list[Rule]:
         Rule("symbols", F.col("n_symbols") * 10 > F.col("n_words")),
         Rule("word_length", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
         Rule("stuttered_words", stuttered * 3 > F.col("n_words")),
-        Rule("all_capitals", F.upper(text) == text),
+        Rule("no_letters", ~text.rlike(r"\p{L}")),
+        # Scripts without case equal their upper and their lower form.
+        Rule("all_capitals", (F.upper(text) == text) & (F.lower(text) != text)),
         Rule("exclamations", _count(text, "!") * 5 > F.col("n_words")),
     ]
 

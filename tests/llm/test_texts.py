@@ -31,6 +31,16 @@ def test_quality_measures(spark):
     assert quality.judge(prose.limit(0)).count() == 0
 
 
+def test_scripts_without_case_are_kept(spark):
+    texts = ["ذهب الولد الى المدرسة في الصباح ثم عاد الى البيت مع صديقه القديم",
+             "लड़का सुबह स्कूल गया और फिर अपने पुराने दोस्त के साथ घर वापस आया",
+             "소년은 아침에 학교에 갔다가 오후에 오래된 친구와 함께 집으로 다시 돌아와 저녁을 먹었다",
+             "THE BOY WENT TO SCHOOL IN THE MORNING AND CAME HOME WITH HIS OLD FRIEND",
+             "101 202 303 404 505 606 707 808 909 111 222 333"]
+    got = {r.doc_id: r.rejected_by for r in quality.judge(frame(spark, texts)).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: "all_capitals", 4: "no_letters"}
+
+
 def test_languages(spark):
     rng = random.Random(5)
     words = {"aa": ["kala", "talo", "vesi", "muna"], "bb": ["wurst", "stadt", "fluss", "brot"]}
