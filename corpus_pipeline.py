@@ -26,8 +26,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told."""
+    """Drop the documents in none of the labelled languages; without labels all stay."""
     model = language.learn(docs.filter(~held_out()))
+    if not model.languages:
+        return docs
     unknown = language.identify(docs, model).filter(F.col("lang_pred") == language.UNKNOWN)
     return _without(docs, unknown.select("doc_id"))
 

@@ -41,6 +41,8 @@ class LanguageFilter(NamedTuple):
     """Masks, one row of slots for each eight languages."""
     false_rate: np.ndarray
     """Chance that a foreign n-gram seems to belong to each language."""
+    least: float = 0.0
+    """Share of a text's n-grams that its language must have."""
 
 
 @lru_cache(maxsize=1)
@@ -94,7 +96,9 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilter
     """Fit the filter to (text, lang) rows; rows with a null in either are left out.
 
     Each language gives about ``sample_docs`` texts, drawn at random, and the
-    n-grams that reach the driver are at most those that fill 1% of them.
+    n-grams that reach the driver are at most those that fill 1% of them.  The
+    same texts tell how large a share a text has in common with its own
+    language and with others.
     """
     labelled = labelled.select("text", "lang").dropna()
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -132,7 +136,28 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilter
         for s in _slots(kept["gram"][kept["lang"] == lang].to_numpy(np.int64).view(np.uint64)):
             slots[i // 8, s] |= np.uint8(1 << i % 8)
     filled = np.array([(slots[i // 8] >> (i % 8) & 1).mean() for i in range(len(languages))])
-    return LanguageFilter(languages, slots, filled ** len(HASHES))
+    model = LanguageFilter(languages, slots, filled ** len(HASHES))
+    return model._replace(least=_least_share(sample, model)) if languages else model
+
+
+def _least_share(labelled: DataFrame, model: LanguageFilter) -> float:
+    """Halfway between the shares of texts in foreign languages and in their own,
+    but no more than nearly all texts reach in their own."""
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            langs, done = b["lang"].to_pylist(), 0
+            for chunk in _chunks(b["text"].to_pylist()):
+                found, has_letter = votes(chunk, model)
+                at = np.array([model.languages.index(x) for x in langs[done:done + len(chunk)]])
+                done += len(chunk)
+                rows = np.arange(len(chunk))
+                own = found[rows, at]
+                found[rows, at] = 0
+                yield pa.RecordBatch.from_pydict({"own": own[has_letter], "foreign": found.max(1)[has_letter]})
+
+    low, high = labelled.mapInArrow(shares, "own double, foreign double").agg(
+        F.percentile_approx("own", 0.001, 10_000), F.percentile_approx("foreign", 0.99, 10_000)).first()
+    return 0.0 if low is None else min(low, (low + high) / 2)
 
 
 def votes(texts: list[str], model: LanguageFilter) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +182,9 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to (doc_id, text); other columns are ignored.
 
     The score is the chosen language's part of all corrected votes.  A text
-    without letters, or null, is ``und`` with score 0, as is every text if no
-    language was learned.  Ties go to the first language by name.
+    without letters, or null, is ``und`` with score 0, as is a text that has too
+    few n-grams of any language, and every text if no language was learned.
+    Ties go to the first language by name.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -169,8 +195,9 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                     found = np.zeros((len(chunk), 1))
                 best = found.argmax(1)
                 sums = found.sum(1)
-                top = found[np.arange(len(chunk)), best] / np.where(sums > 0, sums, 1)
-                known = has_letter & bool(model.languages)
+                most = found[np.arange(len(chunk)), best]
+                top = most / np.where(sums > 0, sums, 1)
+                known = has_letter & (most > 0) & (most >= model.least) & bool(model.languages)
                 languages += [model.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)]
                 scores.append(np.where(known, top, 0.0))
             yield pa.RecordBatch.from_pydict({

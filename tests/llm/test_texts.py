@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import (chat, decontamination, domain_scores, language, near_duplicates, quality,
                          toxicity)
 
@@ -55,6 +57,20 @@ def test_languages(spark):
     assert language.identify(docs, nothing).first().lang_pred == "und"
 
 
+def test_texts_in_unknown_languages_are_dropped(spark):
+    rng = random.Random(6)
+    words = {"aa": ["kala", "talo", "vesi", "muna"], "bb": ["wurst", "stadt", "fluss", "brot"],
+             "cc": ["xoqy", "zyqu", "qixo", "juzy"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=20)), lang) for i, lang in enumerate(["aa", "bb"] * 40 + ["cc"])]
+    # The last text is in an unknown language although it has a label.
+    rows[-1] = (next(i for i in range(80, 200) if zlib.crc32(str(i).encode()) % 5 == 0), *rows[-1][1:])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 81
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     rng = random.Random(3)
