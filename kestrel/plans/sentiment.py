@@ -121,9 +121,8 @@ def sentiment_band_counts(spark: SparkSession, base: str, lo: float = 0.03,
         .alias("r")).select("r.*")
 
 
-def _search_parts(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42):
-    sample = bernoulli_sample(_targets(spark, base), [KEY], fraction, seed)
-    parts = keep(TX.ml_input(_with_split(sample, 0.1, seed)))
+def _search_parts(spark: SparkSession, base: str, seed: int = 42):
+    parts = keep(TX.ml_input(_with_split(_targets(spark, base), 0.1, seed)))
     return parts.filter(F.col("split") == "train"), parts.filter(F.col("split") == "test")
 
 
@@ -144,8 +143,7 @@ def _variant_metrics(train: DataFrame, test: DataFrame, variant,
             None if acc is None else acc["accuracy"])
 
 
-def sentiment_model_search(spark: SparkSession, base: str, fraction: float = 0.01,
-                           seed: int = 42, top: int = 5, parallelism: int = 4,
+def sentiment_model_search(spark: SparkSession, base: str, seed: int = 42, top: int = 5, parallelism: int = 4,
                            classifier=None, variants=None) -> DataFrame:
     """AUC and accuracy of text-model variants on held-out posts.
 
@@ -157,7 +155,7 @@ def sentiment_model_search(spark: SparkSession, base: str, fraction: float = 0.0
     two metrics come back to the driver, so no plan ever carries more than
     one fitted model.
     """
-    train, test = _search_parts(spark, base, fraction, seed)
+    train, test = _search_parts(spark, base, seed)
     chosen = list(variants) if variants is not None else TX.all_variants()
     rows = run_parallel([lambda v=v: _variant_metrics(train, test, v, classifier)
                          for v in chosen], parallelism)
@@ -167,10 +165,9 @@ def sentiment_model_search(spark: SparkSession, base: str, fraction: float = 0.0
 
 
 def sentiment_threshold_report(spark: SparkSession, base: str, lo: float = 0.05,
-                               hi: float = 0.95, fraction: float = 0.01,
-                               seed: int = 42) -> DataFrame:
+                               hi: float = 0.95, seed: int = 42) -> DataFrame:
     """Precision, recall and F1 of the confidence bands on held-out posts."""
-    train, test = _search_parts(spark, base, fraction, seed)
+    train, test = _search_parts(spark, base, seed)
     scored = _variant_scores(train, test, (False, False, False, False))
     labelled = scored.select(
         F.when(F.col("target") == 1, F.lit("positive")).otherwise(F.lit("negative")).alias("actual"),

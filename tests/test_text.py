@@ -115,7 +115,7 @@ def test_model_search_takes_a_caller_classifier(spark, sf):
 
     variants = [(False, False, True, False), (True, False, False, True)]
     got = sentiment_model_search(
-        spark, sf, fraction=0.3, variants=variants, top=1,
+        spark, sf, variants=variants, top=1,
         classifier=lambda feat: LogisticRegression(featuresCol=feat, labelCol="label",
                                                    maxIter=20)).collect()
     assert sorted(r["name"] for r in got) == sorted(TX.variant_name(*v) for v in variants)
@@ -123,3 +123,9 @@ def test_model_search_takes_a_caller_classifier(spark, sf):
     assert sum(r["top"] for r in got) == 1
     for r in got:
         assert 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_threshold_report_covers_every_test_post(spark, sf):
+    from kestrel.plans.sentiment import sentiment_threshold_report, split_posts
+    rows = {r["class"]: r for r in sentiment_threshold_report(spark, sf).collect()}
+    assert rows["negative"].support + rows["positive"].support == split_posts(spark, sf).filter("split = 'test'").count()
