@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.common import read
 from kestrel.llm.encoding import ID_TYPE, encoder, tokenizer_file
-from kestrel.session import output_path
+from kestrel.session import work_root
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
 
@@ -79,7 +79,7 @@ def count_tokens(docs: DataFrame, cache_path: str, tokenizer: str, id_column: st
 
 def document_token_counts(spark: SparkSession, base: str, cache_path: str | None = None,
                           tokenizer: str | None = None) -> DataFrame:
-    """Token counts of all documents; pass ``cache_path`` to keep the cache between runs."""
+    """Token counts of all documents; by default, all runs that share a work folder share a cache."""
     return count_tokens(read(spark, base, "documents"),
-                        cache_path or output_path(spark, "llm", "token_counts"),
+                        cache_path or f"{work_root(spark)}/kestrel/llm/token_count_cache",
                         tokenizer or tokenizer_file())

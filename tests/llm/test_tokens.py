@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from kestrel.llm import packing, token_counts, token_store
 from kestrel.llm.encoding import encoder, tokenizer_file
 from kestrel.llm.wavelet import WaveletMatrix
-from kestrel.session import output_path
+from kestrel.session import output_path, work_root
 
 TEXTS = [None, "", " \n ", "A plain text, with words.", "A plain text, with words.", "é É İ ΑΣ ß x\x1cy <|endoftext|>",
          "word " * 5000, "it's 12,5% — naïve\tcafé\r\n"]
@@ -133,3 +133,15 @@ def test_plan_uses_few_sequences(counts):
     fixed = packing.fix_dominant(rest, 12)
     # What is fixed belongs to some best packing.
     assert sum(b.count for b in fixed) + best(sorted(rest.elements(), reverse=True), []) == best(items, [])
+
+
+def test_second_run_encodes_only_new_texts(spark, tmp_path):
+    # A text of its own, since earlier runs may share the work folder.
+    text = f"only in {tmp_path}"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    cache_path = f"{work_root(spark)}/kestrel/llm/token_count_cache"
+    rows = []
+    for _ in range(2):
+        assert token_counts.document_token_counts(spark, str(tmp_path)).first().n_tokens == len(library(text))
+        rows.append(spark.read.parquet(cache_path).count())
+    assert rows[0] == rows[1]
