@@ -22,7 +22,7 @@ from kestrel.llm.common import read, stored
 
 WINDOW = 8
 MIN_WORDS = 5
-"""Shorter benchmark texts say nothing about where a document comes from."""
+"""Shorter benchmark texts say too little once values are changed; their exact words are searched."""
 
 MIN_SHARE = 0.5
 """Share of a benchmark text's windows that make a document contaminated."""
@@ -61,19 +61,56 @@ class _Templates(dict):
 _templates = _Templates()
 
 
+class _Words(dict):
+    """Hash of each word as it is, but for case and the signs around it."""
+
+    def __missing__(self, raw: str) -> int:
+        out = xxhash.xxh3_64_intdigest(_EDGE.sub("", raw).lower().encode("utf-8", "replace"))
+        if len(self) >= 500_000:
+            self.clear()
+        self[raw] = out
+        return out
+
+
+_words = _Words()
+
+
 class Template(NamedTuple):
     """The words of a text in their template form."""
 
     hashes: np.ndarray
     slots: np.ndarray
     """Which words became placeholders."""
+    names: np.ndarray
+    """Places of the names among them."""
+    plain: np.ndarray
+    """Hashes of these names as ordinary words."""
     raw: list[str]
     """The text's pieces, of which those at ``places`` are the words."""
     places: np.ndarray
 
-    def values(self, at: int, size: int) -> list[str]:
-        """What the placeholders among ``size`` words from ``at`` stand for."""
-        own = slice(at, at + size)
+    def exact(self) -> Template:
+        """The same words without placeholders."""
+        hashes = np.fromiter((_words[self.raw[i]] for i in self.places), np.uint64, len(self.places))
+        return self._replace(hashes=hashes, slots=np.zeros_like(self.slots), names=self.names[:0], plain=self.plain[:0])
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and place of each run of ``size`` words.
+
+        Whether a run's first word is a name depends on what precedes it, so a
+        run that starts with a name comes a second time with an ordinary word.
+        """
+        rest = np.full(max(len(self.hashes) - size + 1, 0), size, dtype=np.uint64)
+        for k in range(1, size):
+            rest = _mixed(rest, self.hashes[k:k + len(rest)])
+        own = self.names < len(rest)
+        names = self.names[own]
+        return (np.concatenate([_mixed(rest, self.hashes[:len(rest)]), _mixed(rest[names], self.plain[own])]),
+                np.concatenate([np.arange(len(rest)), names]))
+
+    def values(self, at: int, size: int, plain: bool) -> list[str]:
+        """What the placeholders among ``size`` words from ``at`` stand for; a ``plain`` first word is none."""
+        own = slice(at + plain, at + size)
         return [_EDGE.sub("", self.raw[i]).lower() for i in self.places[own][self.slots[own]]]
 
 
@@ -89,36 +126,35 @@ def template(text: str | None) -> Template:
         starts[1:] = np.bitwise_or.reduceat(found, places)[:-1] & np.uint64(_START)
     kind = (words & np.uint64(_KIND)) > 0
     name = ((words & np.uint64(_CAPITAL)) > 0) & ~starts & ~kind
-    return Template(np.where(name, _NAME_HASH, words & ~np.uint64(7)), name | kind, raw, places)
+    return Template(np.where(name, _NAME_HASH, words & ~np.uint64(7)), name | kind,
+                    np.flatnonzero(name), words[name] & ~np.uint64(7), raw, places)
 
 
-def windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` template words."""
-    out = np.full(max(len(hashes) - size + 1, 0), size, dtype=np.uint64)
-    for k in range(size):
-        out = (out ^ hashes[k:k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return out
+def _mixed(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    out = (hashes ^ words) * np.uint64(0x9E3779B97F4A7C15)
+    return out ^ out >> np.uint64(29)
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """(item_id, size, window, place, n_windows, item_values): all windows of each benchmark text.
 
-    A text of under eight words is one window; null texts and those of under
-    five words give none.
+    A text of under eight words is one window, and one of under five words is
+    taken without placeholders.  Null texts and those without words give none.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
             for item, text in zip(b["item_id"].to_pylist(), b["text"].to_pylist(), strict=True):
                 own = template(text)
-                if len(own.hashes) < MIN_WORDS:
-                    continue
                 size = min(WINDOW, len(own.hashes))
-                found = windows(own.hashes, size)
-                rows += [{"item_id": item, "size": size, "window": int(w.view(np.int64)), "place": i,
-                          "n_windows": len(found), "item_values": own.values(i, size)}
-                         for i, w in enumerate(found)]
+                if not size:
+                    continue
+                own = own.exact() if size < MIN_WORDS else own
+                found, at = own.windows(size)
+                n = len(own.hashes) - size + 1
+                rows += [{"item_id": item, "size": size, "window": int(w.view(np.int64)), "place": int(i),
+                          "n_windows": n, "item_values": own.values(i, size, k >= n)}
+                         for k, (w, i) in enumerate(zip(found, at, strict=True))]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("item_id", pa.int64()), ("size", pa.int32()), ("window", pa.int64()),
                 ("place", pa.int64()), ("n_windows", pa.int64()), ("item_values", pa.list_(pa.string()))]))
@@ -136,15 +172,18 @@ def _matches(docs: DataFrame, wanted: dict[int, np.ndarray]) -> DataFrame:
         for b in batches:
             rows = []
             for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"].to_pylist(), strict=True):
-                own, digest = template(text), None
+                whole, digest = template(text), None
+                exact = whole.exact() if min(wanted) < MIN_WORDS else whole
                 for size, sought in wanted.items():
-                    found = windows(own.hashes, size)
+                    own = exact if size < MIN_WORDS else whole
+                    found, places = own.windows(size)
+                    n = len(own.hashes) - size + 1
                     place = np.minimum(np.searchsorted(sought, found), len(sought) - 1)
                     at = np.flatnonzero(sought[place] == found)
                     if len(at) and digest is None:
                         digest = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
                     rows += [{"doc_id": doc_id, "digest": digest, "window": int(found[i].view(np.int64)),
-                              "doc_place": int(i), "doc_values": own.values(i, size)} for i in at]
+                              "doc_place": int(places[i]), "doc_values": own.values(places[i], size, i >= n)} for i in at]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("doc_id", pa.int64()), ("digest", pa.int64()), ("window", pa.int64()),
                 ("doc_place", pa.int64()), ("doc_values", pa.list_(pa.string()))]))

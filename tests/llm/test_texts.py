@@ -120,6 +120,15 @@ def test_leaks_beside_variants_of_the_same_text(spark):
         (0, 1): (1, False), (1, 1): (1, False), (2, 2): (1, False), (3, 1): (1, True)}
 
 
+def test_short_benchmark_texts_are_found_anywhere(spark):
+    docs = frame(spark, ["(a) What is the capital of France?", "so, what is the capital of France?",
+                         "we ask: Name 3 primes, please", "Name 4 primes", "What is the price of bread?"])
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name 3 primes."), (3, "...")],
+                                      "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.changed) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == {(0, 1, False), (1, 1, False), (2, 2, False)}
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("aeioutnrs", k=6)) for _ in range(200)]
