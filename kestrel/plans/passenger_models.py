@@ -23,7 +23,7 @@ from kestrel.operators.common import rank_rows, rounded, run_parallel
 from kestrel.operators.splits import fold_column, split_column
 from kestrel.plans.passengers import prepared_features
 from kestrel.session import keep, output_path
-from kestrel.sources.tables import read_written_csv, write_csv
+from kestrel.sources.tables import read_csv, write_csv
 
 LABEL = "survived"
 SELECTED = 33
@@ -311,5 +311,5 @@ def predict_unlabelled_passengers(spark: SparkSession, base: str,
               .withColumn(LABEL, F.when(F.col("score") >= 0.5, 1).otherwise(0)))
     path = out or output_path(spark, "predict_unlabelled_passengers")
     write_csv(scored.select("passenger_id", LABEL), path)
-    return read_written_csv(spark, path, "passenger_id long, survived int").join(scored.select("passenger_id", "score"), "passenger_id") \
+    return read_csv(spark, path, "passenger_id long, survived int").join(scored.select("passenger_id", "score"), "passenger_id") \
         .select("passenger_id", "score", LABEL)

@@ -7,7 +7,10 @@ inference and lets Parquet prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MOVIES = T.StructType([
@@ -97,40 +100,36 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_headerless_csv(spark: SparkSession, path: str,
-                        schema: T.StructType = LABELLED_POSTS,
-                        encoding: str = "UTF-8") -> DataFrame:
-    """Read a headerless CSV export with an all-string declared schema."""
-    return (spark.read.schema(schema)
-            .option("header", "false")
-            .option("escape", '"')
-            .option("multiLine", "true")
-            .option("encoding", encoding)
-            .csv(path))
+# Timestamps in CSV keep their microseconds.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True) -> DataFrame:
-    """Read a CSV file with a header row; a schema is used when given,
-    otherwise types are inferred (one extra pass over the file)."""
-    reader = spark.read.option("header", str(header).lower()).option("escape", '"')
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+def _csv_form(header: bool, line_end: str) -> dict[str, str]:
+    """Quotes are doubled, NULL is nothing at all, and empty text is a pair of quotes."""
+    return {"header": str(header).lower(), "escape": '"', "lineSep": line_end, "nullValue": "",
+            "timestampFormat": CSV_TIMESTAMP_FORMAT, "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
 
 
-# Timestamps in CSV keep their microseconds.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
+    """Write a table of two or more columns as CSV; ``read_csv`` gives the same rows back.
 
+    Commas, quotes, backslashes, line breaks and outer spaces survive, and NULL
+    and empty text stay apart.  (NULL alone in a row would be a blank line,
+    which readers of CSV skip.)
+    """
+    df.write.mode(mode).options(**_csv_form(header, "\n"), emptyValue='""').csv(path)
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as CSV with a header row."""
-    (df.write.mode(mode).option("header", "true").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, header: bool = True,
+             encoding: str = "UTF-8", line_end: str = "\n") -> DataFrame:
+    """Read CSV files with a declared schema; without one, types are inferred in an extra pass.
 
-def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a table written by ``write_csv``."""
-    return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).schema(schema).csv(path))
+    Texts may hold line breaks, so each file is read by one task: large exports
+    should come as many files, as ``write_csv`` makes them.
+    """
+    empty = uuid.uuid4().hex  # stands for quoted empty text while the files are parsed
+    reader = spark.read.options(**_csv_form(header, line_end), multiLine="true", emptyValue=empty, encoding=encoding)
+    found = (reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")).csv(path)
+    return found.select(*[F.when(F.col(f"`{f.name}`") == empty, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                          if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in found.schema.fields])
