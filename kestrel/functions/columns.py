@@ -47,13 +47,6 @@ def confidence_band(p: str | Column, lo: float, hi: float,
             .otherwise(F.lit(mid)))
 
 
-def threshold(score: str | Column, cut: float = 0.5, inclusive: bool = True) -> Column:
-    """Score to 0/1: ``score >= cut`` (inclusive) or ``score > cut``."""
-    s = col(score)
-    hit = s >= F.lit(cut) if inclusive else s > F.lit(cut)
-    return F.when(hit, F.lit(1)).otherwise(F.lit(0))
-
-
 def extract_title(name: str | Column, fallback: str = "Other") -> Column:
     """First white-space token of ``name`` that ends in '.', without the dot."""
     tokens = F.split(col(name), r"\s+")
@@ -86,21 +79,6 @@ def prefix(c: str | Column, n: int = 2, missing: str | None = None) -> Column:
     return F.substring(c, 1, n)
 
 
-def label_from_name(name: str | Column, wanted: str, sep: str = "_") -> Column:
-    """True when the part of ``name`` before the first ``sep`` equals ``wanted``."""
-    return F.substring_index(col(name), sep, 1) == F.lit(wanted)
-
-
-def base_name(path: str | Column) -> Column:
-    """The part of a path after its last '/'."""
-    return F.substring_index(col(path), "/", -1)
-
-
-def first_dir(path: str | Column) -> Column:
-    """The part of a path before its first '/'."""
-    return F.substring_index(col(path), "/", 1)
-
-
 def release_year(title: str | Column) -> Column:
     """The four-digit year in parentheses at the end of a title, such as
     ``Blue (1937)``; NULL when the title carries none."""

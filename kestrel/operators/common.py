@@ -52,11 +52,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") ->
     return rank_rows(df.orderBy(*order).limit(k), order, name)
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are copies."""
-    return df.dropDuplicates(list(keys))
-
-
 def rounded(c: str | Column, digits: int = 9) -> Column:
     """A rounded copy of a score used only for ordering, so that summation
     order cannot reorder near-equal values."""

@@ -52,21 +52,39 @@ def extension(name: str | Column) -> Column:
     return F.when(last.contains("."), F.substring_index(last, ".", -1))
 
 
-def corpus_split(files: DataFrame, wanted: Sequence[str] = WANTED_EXTENSIONS,
+def _is_wanted(path: str | Column, wanted: Sequence[str], skipped: Sequence[str]) -> Column:
+    """Whether a path has a wanted extension and lies outside tool folders."""
+    parts = F.split(F.col(path) if isinstance(path, str) else path, "/", -1)
+    dirs = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(1)))
+    outside = ~F.arrays_overlap(dirs, F.array(*[F.lit(d) for d in skipped]))
+    return F.coalesce(extension(path).isin(*wanted) & outside, F.lit(False))
+
+
+def corpus_files(files: DataFrame, wanted: Sequence[str] = WANTED_EXTENSIONS,
                  skipped: Sequence[str] = SKIPPED_DIRECTORIES) -> DataFrame:
-    """Distinct paths with their parts, extension and a ``status``:
-    'kept', 'short path', 'failed fetch', 'unwanted'."""
-    p = with_path_parts(files)
-    dirs = F.slice(F.col("_parts"), 1, F.greatest(F.size("_parts") - 1, F.lit(1)))
-    in_tool_dir = F.arrays_overlap(dirs, F.array(*[F.lit(d) for d in skipped]))
-    ext = extension("path")
-    wanted_file = ext.isin(*wanted) & ~in_tool_dir
-    status = (F.when(F.size("_parts") < 3, F.lit("short path"))
-              .when(~F.coalesce(wanted_file, F.lit(False)), F.lit("unwanted"))
-              .when(F.col("fetch_error").isNotNull() | F.col("content").isNull(),
-                    F.lit("failed fetch"))
-              .otherwise(F.lit("kept")))
-    return p.withColumn("extension", ext).withColumn("status", status).dropDuplicates(["path"])
+    """(path, owner, repo_name, file_name, extension, content) of every wanted file inside a repository.
+
+    Rows that share a path are equal and count once.  Unwanted files and failed
+    fetches are left out before those rows meet, and the parts of the path are
+    cut afterwards, so that a later filter on them is applied first as well:
+    contents that nobody reads are never sent anywhere.
+    """
+    in_repository = F.size(F.split("path", "/", -1)) >= 3
+    fetched = F.col("fetch_error").isNull() & F.col("content").isNotNull()
+    once = (files.filter(in_repository & _is_wanted("path", wanted, skipped) & fetched)
+            .select("path", "content").dropDuplicates(["path"]))
+    return (with_path_parts(once).withColumn("extension", extension("path"))
+            .select("path", "owner", "repo_name", "file_name", "extension", "content"))
+
+
+def rejected_files(files: DataFrame, wanted: Sequence[str] = WANTED_EXTENSIONS,
+                   skipped: Sequence[str] = SKIPPED_DIRECTORIES) -> DataFrame:
+    """(path, fetched_at, error, reason): files outside any repository, and wanted files that were not fetched."""
+    reason = (F.when(F.size(F.split("path", "/", -1)) < 3, "short path")
+              .when(_is_wanted("path", wanted, skipped) & (F.col("fetch_error").isNotNull() | F.col("content").isNull()),
+                    "failed fetch"))
+    return (files.select("path", "fetched_at", F.coalesce("fetch_error", reason).alias("error"), reason.alias("reason"))
+            .filter("reason IS NOT NULL").dropDuplicates(["path"]))
 
 
 def files_per_owner(corpus: DataFrame) -> DataFrame:

@@ -9,42 +9,22 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.profile import text_and_number_stats
 from kestrel.session import output_path
-from kestrel.sources.tables import SCHEMAS, read_csv, read_table, write_csv
+from kestrel.sources.tables import SCHEMAS, read_csv, read_table
 
 EXPORTS = {"movies": True, "ratings": True, "labelled_posts": False}
 """The exports, and whether their files begin with a header row."""
 
 
-def export_tables(spark: SparkSession, base: str, out: str) -> None:
-    """Write the tables that ``import_exports`` reads as CSV files, one folder for each."""
-    for name, header in EXPORTS.items():
-        write_csv(read_table(spark, base, name), f"{out}/{name}", header=header)
-
-
-def import_exports(spark: SparkSession, exports: str, out: str) -> dict[str, DataFrame]:
-    """Read the exports with their declared schemas and write them as tables below ``out``."""
+def import_exports(spark: SparkSession, exports: str, out: str | None = None) -> dict[str, DataFrame]:
+    """Read the exports, one folder each, with their declared schemas and write them as tables."""
+    out = out or output_path(spark, "imports")
     for name, header in EXPORTS.items():
         read_csv(spark, f"{exports}/{name}", SCHEMAS[name], header).write.parquet(f"{out}/{name}.parquet")
     return {name: read_table(spark, out, name) for name in EXPORTS}
 
 
-def import_csv_exports(spark: SparkSession, base: str) -> DataFrame:
-    """Import exports of three tables, and report for each column what arrived."""
-    exports = output_path(spark, "exports")
-    export_tables(spark, base, exports)
-    tables = import_exports(spark, exports, output_path(spark, "imports"))
+def import_report(spark: SparkSession, exports: str, out: str | None = None) -> DataFrame:
+    """Import the exports below ``exports``, and report for each column what arrived."""
+    tables = import_exports(spark, exports, out)
     reports = [text_and_number_stats(df).select(F.lit(name).alias("source"), "*") for name, df in tables.items()]
     return reduce(DataFrame.unionByName, reports)
-
-
-def _column_sql(table: str, column: str, number: bool) -> str:
-    text = "0" if number else f"count(*) FILTER ({column} = '')"
-    characters = "CAST(NULL AS BIGINT)" if number else f"CAST(coalesce(sum(length({column})), 0) AS BIGINT)"
-    total = f"CAST(coalesce(sum({column}), 0) AS DOUBLE)" if number else "CAST(NULL AS DOUBLE)"
-    return f"""SELECT '{table}' AS source, '{column}' AS column_name, count(*) AS rows,
-       count(*) FILTER ({column} IS NULL) AS nulls, {text} AS empty, count(DISTINCT {column}) AS distinct_values,
-       {characters} AS characters, {total} AS total FROM {table}"""
-
-
-IMPORT_CSV_EXPORTS_SQL = " UNION ALL ".join(
-    _column_sql(name, f.name, f.dataType.typeName() != "string") for name in EXPORTS for f in SCHEMAS[name].fields)

@@ -8,14 +8,17 @@ are computed over the mined corpus.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import corpus as C
-from kestrel.operators.common import broadcast_if_small, rank_rows
+from kestrel.operators.common import rank_rows
 from kestrel.operators.ordered import exact_quantiles, global_row_number
 from kestrel.operators.profile import histogram
-from kestrel.session import keep, output_path
+from kestrel.session import cut_lineage, keep, output_path
+from kestrel.sources.folders import scan_folder
 from kestrel.sources.tables import read_table, write_csv
 
 LEVELS = ("library", "module", "element")
@@ -37,28 +40,25 @@ def select_repositories(spark: SparkSession, base: str, language: str = "Jupyter
     return ranked
 
 
-def _status(spark: SparkSession, base: str) -> DataFrame:
-    return C.corpus_split(read_table(spark, base, "repo_files"))
-
-
 def _corpus(spark: SparkSession, base: str) -> DataFrame:
-    return _status(spark, base).filter(F.col("status") == "kept") \
-        .select(*CORPUS_COLUMNS, "content")
+    return C.corpus_files(read_table(spark, base, "repo_files"))
 
 
 def download_corpus(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The corpus table, stored, with failed fetches and short paths quarantined."""
-    status = keep(_status(spark, base))
     root = out or output_path(spark, "download_corpus")
-    status.filter(F.col("status") == "kept").select(*CORPUS_COLUMNS, "content") \
-        .write.mode("overwrite").parquet(f"{root}/corpus")
-    status.filter(F.col("status").isin("failed fetch", "short path")) \
-        .select("path", "fetched_at", F.coalesce("fetch_error", F.col("status")).alias("error"),
-                F.col("status").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    _corpus(spark, base).write.mode("overwrite").parquet(f"{root}/corpus")
+    C.rejected_files(read_table(spark, base, "repo_files")).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/corpus").select(*CORPUS_COLUMNS, "content")
 
 
+def folder_inventory(spark: SparkSession, root: str, left_out: str = ".csv") -> DataFrame:
+    """Size, lines and checksum of every file of a downloaded folder of repositories, data files left out."""
+    files = scan_folder(spark, root).filter(~F.col("path").endswith(left_out))
+    lines = F.size(C.line_array(F.col("content").cast("string"))).cast("long")
+    return files.select("path", "size_bytes", lines.alias("lines"), F.sha2("content", 256).alias("sha256"))
+
+
 def parse_file_paths(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Owner, repository and file name of every path inside a repository;
     paths outside any repository are quarantined."""
@@ -211,17 +211,20 @@ def library_popularity(spark: SparkSession, base: str, level: str = "library",
     return C.popularity(_imports(spark, base), level, _mined_notebook_count(spark, base), k)
 
 
-def _presence(spark: SparkSession, base: str, level: str, k: int = 20):
-    imports = keep(_imports(spark, base))
-    top = C.popularity(imports, level, max(1, _mined_notebook_count(spark, base)), k)
-    names = [r["name"] for r in top.orderBy("rank").collect()]
-    return imports, names, C.presence_wide(imports, level, names)
+def _presence_of(imports: DataFrame, level: str, k: int = 20) -> tuple[list[str], DataFrame]:
+    """The k most imported names at a level, and which notebook imports them."""
+    names = [r["name"] for r in C.popularity(imports, level, 1, k).orderBy("rank").collect()]
+    return names, C.presence_wide(imports, level, names)
+
+
+def _presence(spark: SparkSession, base: str, level: str, k: int = 20) -> tuple[list[str], DataFrame]:
+    return _presence_of(cut_lineage(_imports(spark, base)), level, k)
 
 
 def library_presence_matrix(spark: SparkSession, base: str, level: str = "library",
                             k: int = 20) -> DataFrame:
     """Notebook x popular-name 0/1 presence with each notebook's sort rank."""
-    _, names, wide = _presence(spark, base, level, k)
+    names, wide = _presence(spark, base, level, k)
     order = [F.desc(f"p{i}") for i in range(len(names))] + [F.asc("path")]
     ranked = global_row_number(wide, order, "sort_rank")
     cells = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"p{i}").alias("present"))
@@ -232,21 +235,24 @@ def library_presence_matrix(spark: SparkSession, base: str, level: str = "librar
         "path", "c.name", F.col("c.present").cast("int").alias("present"), "sort_rank")
 
 
-def library_correlations(spark: SparkSession, base: str, level: str = "library",
-                         k: int = 20) -> DataFrame:
-    """Pearson correlation between presence columns of the popular names."""
-    _, names, wide = _presence(spark, base, level, k)
+def _correlations(spark: SparkSession, names: list[str], wide: DataFrame) -> DataFrame:
     if not names:
         return spark.createDataFrame([], "name_a string, name_b string, corr double")
     return C.correlations(wide, names)
 
 
+def library_correlations(spark: SparkSession, base: str, level: str = "library",
+                         k: int = 20) -> DataFrame:
+    """Pearson correlation between presence columns of the popular names."""
+    return _correlations(spark, *_presence(spark, base, level, k))
+
+
 def library_pair_lift(spark: SparkSession, base: str, level: str = "library",
                       k: int = 20) -> DataFrame:
     """Pairs of popular names used by the same notebook, with support,
     confidence and lift, ranked by lift (ties: more shared notebooks, then
     the names)."""
-    _, names, wide = _presence(spark, base, level, k)
+    names, wide = _presence(spark, base, level, k)
     pairs = C.pair_lift(wide, names)
     return rank_rows(pairs, [F.desc_nulls_last("lift"), F.desc("notebooks"), F.asc("name_a"),
                              F.asc("name_b")]) \
@@ -260,18 +266,18 @@ def most_correlated_libraries(spark: SparkSession, base: str, level: str = "libr
 
 
 def import_report(spark: SparkSession, base: str) -> DataFrame:
-    """Popularity and correlation rank of imported names at every level."""
+    """Popularity and correlation rank of imported names at every level.
+
+    The imports are found once and stored; all levels read them from there.
+    """
+    imports, n_notebooks = cut_lineage(_imports(spark, base)), _mined_notebook_count(spark, base)
     parts = []
     for level in LEVELS:
-        pop = library_popularity(spark, base, level)
-        corr = most_correlated_libraries(spark, base, level).select(
-            "name", F.col("rank").alias("corr_rank"))
-        parts.append(pop.join(broadcast_if_small(corr, rows=10), "name", "left").select(
+        strongest = C.strongest(_correlations(spark, *_presence_of(imports, level)))
+        corr = strongest.select("name", F.col("rank").alias("corr_rank"))
+        parts.append(C.popularity(imports, level, n_notebooks).join(F.broadcast(corr), "name", "left").select(
             F.lit(level).alias("level"), "rank", "name", "notebooks", "percent", "corr_rank"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------------------

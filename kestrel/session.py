@@ -9,6 +9,7 @@ uses ``try_cast`` / ``try_divide`` wherever input may be dirty.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -73,6 +74,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "kestrel", *parts, uuid.uuid4().hex])
 
 
+def resumable_path(spark: SparkSession, job: str, source: str) -> str:
+    """The folder below the work root that all runs of one job over one source share."""
+    return "/".join([work_root(spark), "kestrel", "resumed", job, hashlib.sha256(source.encode()).hexdigest()[:16]])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder.
 

@@ -64,15 +64,16 @@ def test_markdown_line_counts(spark):
     assert got == {"a.md": (2, 1), "b.md": (2, 1), "c.md": (0, 0), "d.md": (1, 0)}
 
 
-def test_corpus_split(spark):
-    rows = [("o/r/a.py", "x", None), ("o/r/node_modules/b.py", "x", None), ("errors.txt", "x", None),
-            ("o/r/c.py", None, "404"), ("o/r/d.Rmd", "x", None), ("o/r/.ipynb_checkpoints/e.ipynb", "{}", None)]
+def test_corpus_files(spark):
+    rows = [("o/r/a.py", "x", None), ("o/r/a.py", "x", None), ("o/r/node_modules/b.py", "x", None), ("errors.txt", "x", None),
+            ("o/r/c.py", None, "404"), ("o/r/d.Rmd", "x", None), ("o/r/.ipynb_checkpoints/e.ipynb", "{}", None),
+            ("o/r/s p/é.f.md", "", None)]
     df = spark.createDataFrame([(p, c, e, None) for p, c, e in rows],
                                "path string, content string, fetch_error string, fetched_at timestamp")
-    got = {r.path: r.status for r in C.corpus_split(df).collect()}
-    assert got == {"o/r/a.py": "kept", "o/r/node_modules/b.py": "unwanted", "errors.txt": "short path",
-                   "o/r/c.py": "failed fetch", "o/r/d.Rmd": "unwanted",
-                   "o/r/.ipynb_checkpoints/e.ipynb": "unwanted"}
+    got = sorted(map(tuple, C.corpus_files(df).collect()))
+    assert got == [("o/r/a.py", "o", "r", "a.py", "py", "x"), ("o/r/s p/é.f.md", "o", "r", "s p/é.f.md", "md", "")]
+    assert {(r.path, r.reason, r.error) for r in C.rejected_files(df).collect()} == {
+        ("errors.txt", "short path", "short path"), ("o/r/c.py", "failed fetch", "404")}
 
 
 def test_correlations_null_for_constant(spark):
