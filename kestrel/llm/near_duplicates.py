@@ -1,8 +1,8 @@
 """Groups of near copies: a Jaccard join over word shingles, exact at its threshold.
 
-Shingles are ordered by their hash.  Two sets that are similar enough must
+Shingles are ordered from rare to frequent.  Two sets that are similar enough must
 share a known number of their first shingles, so only sets that meet this way
-are compared.  Sets that meet form a bucket, and each bucket is joined with
+are compared, and passages that many documents hold lead nowhere by themselves.  Sets that meet form a bucket, and each bucket is joined with
 itself by signature trees: a node holds the OR of its sets' token bitmaps and
 their smallest and largest size, and a pair of nodes whose greatest possible
 overlap is too small is left out with all that lies below it.
@@ -10,14 +10,14 @@ overlap is too small is left out with all that lies below it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import read, stored
@@ -32,6 +32,15 @@ LEAF = 16
 
 FANOUT = 8
 
+COUNTED = 10_000
+"""Documents, about, whose shingles are counted to find the frequent ones."""
+
+MOST_FREQUENT = 200_000
+"""Shingles whose counts are sent to all tasks; the others are ordered by their hash.
+
+Any order gives the same groups.  This one only keeps chance meetings rare.
+"""
+
 _BLANKS = str.maketrans("\t\n\x0b\x0c\r", "     ")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -80,15 +89,42 @@ def _meetings(n: int) -> int:
     return max(1, n // 20)
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        sets = [shingles(t) for t in b["text"].to_pylist()]
-        first = [s[:len(s) - _least_overlap(len(s)) + _meetings(len(s))].view(np.int64) for s in sets]
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": b["doc_id"],
-            "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
-            "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "first": pa.array(first, pa.list_(pa.int64()))})
+def _frequent(docs: DataFrame) -> np.ndarray:
+    """The most frequent shingles, in ascending order of hash, and the place of each by frequency."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for text in b["text"].to_pylist():
+                yield pa.RecordBatch.from_pydict({"shingle": shingles(text).view(np.int64)})
+
+    part = max(1, docs.count() // COUNTED)
+    found = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0).select("text").mapInArrow(count, "shingle long")
+             .groupBy("shingle").count().filter("count > 2").orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT))
+    rare_first = found.toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64)[::-1]
+    order = np.argsort(rare_first)
+    return np.stack([rare_first[order], order.astype(np.uint64)])
+
+
+def _rare_first(s: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    if not len(s) or not frequent.shape[1]:
+        return s
+    at = np.minimum(np.searchsorted(frequent[0], s), frequent.shape[1] - 1)
+    known = frequent[0][at] == s
+    return np.concatenate([s[~known], s[known][np.argsort(frequent[1][at[known]])]])
+
+
+def _summaries(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sets = [shingles(t) for t in b["text"].to_pylist()]
+            first = [_rare_first(s, frequent)[:len(s) - _least_overlap(len(s)) + _meetings(len(s))].view(np.int64)
+                     for s in sets]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": b["doc_id"],
+                "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
+                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "first": pa.array(first, pa.list_(pa.int64()))})
+
+    return summaries
 
 
 def _set_id(s: np.ndarray) -> int | None:
@@ -99,18 +135,25 @@ def _set_id(s: np.ndarray) -> int | None:
 def _buckets(sets: DataFrame) -> DataFrame:
     """(bucket, set_id, doc_id): different sets that may be similar meet in a bucket.
 
-    A set stays only if enough of its first shingles occur in other sets.  The
-    bucket of a shingle is the smallest set that has it, so the shingles of a
-    group of copies lead to few buckets.
+    The bucket of a shingle is the smallest set that has it among its first
+    ones, so the shingles of a group of copies lead to few buckets.  A set stays
+    only if enough of its first shingles occur in other sets.  It then leaves
+    the buckets that few of its shingles lead to, as long as these are together
+    less than half of what it must share with any similar set: two such sets
+    cannot both leave every bucket in which they meet.
     """
     met = sets.select("set_id", "doc_id", "n_shingles", F.explode("first").alias("shingle"))
     shared = (met.groupBy("shingle").agg(F.min("set_id").alias("bucket"), F.max("set_id").alias("other"))
               .filter("bucket < other").drop("other"))
-    met = stored(met.join(shared, "shingle"), "meetings")
+    # Copies of one set count once.
+    led = (met.join(shared, "shingle").groupBy("set_id", "n_shingles", "bucket", "shingle").agg(F.min("doc_id").alias("doc_id"))
+           .groupBy("set_id", "n_shingles", "bucket").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
     fewest = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n_shingles") * 0.8) / 20))
-    enough = (met.groupBy("set_id", "doc_id", "n_shingles").agg(F.count("*").alias("n"))
-              .filter(F.col("n") >= fewest).groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    return met.select("bucket", "set_id").distinct().join(enough, "set_id")
+    all_of_set = Window.partitionBy("set_id")
+    return stored(led.select(
+        "bucket", "set_id", F.min("doc_id").over(all_of_set).alias("doc_id"), fewest.alias("fewest"),
+        F.sum("n").over(all_of_set).alias("all"), F.sum("n").over(all_of_set.orderBy("n", "bucket")).alias("so_far"))
+        .filter("all >= fewest AND 2 * so_far >= fewest").select("bucket", "set_id", "doc_id"), "meetings")
 
 
 class _Groups:
@@ -252,7 +295,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart by 64-bit digests.  Other columns are ignored.
     """
     found = stored(docs.select("doc_id", "text").mapInArrow(
-        _summaries, "doc_id long, set_id long, n_shingles long, first array<long>"), "shingles")
+        _summaries(_frequent(docs)), "doc_id long, set_id long, n_shingles long, first array<long>"), "shingles")
     links = components(_links(docs, stored(_buckets(found.filter("n_shingles > 0")), "buckets")))
     sets = found.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).filter("set_id IS NOT NULL")
     classes = (sets.join(links.select(F.col("a").alias("set_id"), F.col("b").alias("class")), "set_id", "left")

@@ -199,3 +199,19 @@ def test_chat_reads_back_what_it_wrote(spark):
     row = out.select(chat.parse(F.col("formatted")).alias("t"), "segments").first()
     assert [tuple(t) for t in row.t] == turns
     assert sum(s.loss for s in row.segments) == len(texts)
+
+
+def test_boilerplate_sends_few_sets_and_loses_no_link(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    # Made up: half of every text is the same passage; each text has a near copy.
+    passage, texts = words(60), []
+    for _ in range(150):
+        own = words(70)
+        texts += [own + passage, own[:-1] + ["changed"] + passage]
+    docs = frame(spark, [" ".join(t) for t in texts])
+    found = docs.select("doc_id", "text").mapInArrow(
+        near_duplicates._summaries(near_duplicates._frequent(docs)), "doc_id long, set_id long, n_shingles long, first array<long>")
+    assert near_duplicates._buckets(found).count() <= 2 * len(texts)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
