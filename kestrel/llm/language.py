@@ -179,16 +179,18 @@ def votes(texts: list[str], model: LanguageFilter) -> tuple[np.ndarray, np.ndarr
 
 
 def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to (doc_id, text); other columns are ignored.
-
-    The score is the chosen language's part of all corrected votes.  A text
-    without letters, or null, is ``und`` with score 0, as is a text that has too
-    few n-grams of any language, and every text if no language was learned.
-    Ties go to the first language by name.
+    """Add ``lang_pred``, ``score`` and ``recognised`` to (doc_id, text); other columns are ignored.
+
+    The score is the chosen language's part of all corrected votes.  Only a text
+    without letters, or null, is ``und``, with score 0, and so is every text if
+    no language was learned.  A text in another language gets the nearest
+    learned one; ``recognised`` tells whether it has as many of that language's
+    n-grams as texts in it do.  Ties go to the first language by name.  Repeated
+    rows are judged one by one.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            languages, scores = [], []
+            languages, scores, recognised = [], [], []
             for chunk in _chunks(b["text"].to_pylist()):
                 found, has_letter = votes(chunk, model)
                 if not model.languages:
@@ -197,14 +199,16 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 sums = found.sum(1)
                 most = found[np.arange(len(chunk)), best]
                 top = most / np.where(sums > 0, sums, 1)
-                known = has_letter & (most > 0) & (most >= model.least) & bool(model.languages)
+                known = has_letter & bool(model.languages)
                 languages += [model.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)]
                 scores.append(np.where(known, top, 0.0))
+                recognised += (known & (most > 0) & (most >= model.least)).tolist()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": b["doc_id"], "lang_pred": pa.array(languages, pa.string()),
-                "score": np.concatenate(scores) if scores else np.zeros(0)})
+                "score": np.concatenate(scores) if scores else np.zeros(0),
+                "recognised": pa.array(recognised, pa.bool_())})
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, recognised boolean")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

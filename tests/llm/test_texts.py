@@ -215,3 +215,24 @@ def test_boilerplate_sends_few_sets_and_loses_no_link(spark):
     assert near_duplicates._buckets(found).count() <= 2 * len(texts)
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_unknown_languages_get_the_nearest_learned_one(spark):
+    labelled = spark.createDataFrame([("kala talo vesi muna", "aa"), ("wurst stadt fluss brot", "bb")] * 20,
+                                     "text string, lang string")
+    got = language.identify(frame(spark, ["hello there friend", "kala vesi talo", "12 !"]), language.learn(labelled))
+    rows = {r.doc_id: r for r in got.collect()}
+    assert rows[0].lang_pred in ("aa", "bb") and not rows[0].recognised
+    assert rows[1].lang_pred == "aa" and rows[1].recognised
+    assert rows[2].lang_pred == "und" and not rows[2].recognised
+
+
+def test_pipeline_stages_keep_columns_and_one_of_equal_rows(spark):
+    prose = "Twelve quiet words make a sentence that no rule has reason to reject"
+    other = "Another text of many words says something else and stays as it was written before"
+    rows = [(1, prose, "mine"), (1, prose, "mine"), (2, prose + " today", "yours"), (3, other, None), (4, "short", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words string").withColumn("kept", F.lit("also mine"))
+    good = corpus_pipeline.keep_good_quality(spark, docs, "")
+    assert good.columns == docs.columns and {r.n_words for r in good.collect()} == {"mine", "yours", None}
+    left = corpus_pipeline.keep_one_of_each_group(spark, good, "")
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 3]
