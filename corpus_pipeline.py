@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept and
 the folder of the input tables.  All stages but the last return the columns of
-their input, so that any of them can be left out or run alone.
+their input, so that any of them can be left out or run alone.  Documents are
+dropped by id: those without one can only be rejected by a quality rule.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return quality.judge(docs).filter("kept").select(docs.columns)
+    # The measures have names that a column of the documents may have too.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    return quality.judge(whole).filter("kept").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +33,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.learn(docs.filter(~held_out()))
     if not model.languages:
         return docs
-    unknown = language.identify(docs, model).filter(F.col("lang_pred") == language.UNKNOWN)
+    unknown = language.identify(docs, model).filter("NOT recognised")
     return _without(docs, unknown.select("doc_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one of equal rows."""
     found = near_duplicates.near_duplicates(docs)
-    return _without(docs, found.filter("doc_id != component_id").select("doc_id"))
+    kept = _without(docs, found.filter("doc_id != component_id").select("doc_id"))
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return kept
+    again = broadcast_if_small(repeated)
+    return kept.join(again, "doc_id", "left_anti").unionByName(
+        kept.join(again, "doc_id", "left_semi").dropDuplicates()).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
