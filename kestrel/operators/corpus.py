@@ -52,7 +52,8 @@ def extension(name: str | Column) -> Column:
     return F.when(last.contains("."), F.substring_index(last, ".", -1))
 
 
-def _is_wanted(path: str | Column, wanted: Sequence[str], skipped: Sequence[str]) -> Column:
+def is_wanted(path: str | Column, wanted: Sequence[str] = WANTED_EXTENSIONS,
+              skipped: Sequence[str] = SKIPPED_DIRECTORIES) -> Column:
     """Whether a path has a wanted extension and lies outside tool folders."""
     parts = F.split(F.col(path) if isinstance(path, str) else path, "/", -1)
     dirs = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(1)))
@@ -71,7 +72,7 @@ def corpus_files(files: DataFrame, wanted: Sequence[str] = WANTED_EXTENSIONS,
     """
     in_repository = F.size(F.split("path", "/", -1)) >= 3
     fetched = F.col("fetch_error").isNull() & F.col("content").isNotNull()
-    once = (files.filter(in_repository & _is_wanted("path", wanted, skipped) & fetched)
+    once = (files.filter(in_repository & is_wanted("path", wanted, skipped) & fetched)
             .select("path", "content").dropDuplicates(["path"]))
     return (with_path_parts(once).withColumn("extension", extension("path"))
             .select("path", "owner", "repo_name", "file_name", "extension", "content"))
@@ -81,7 +82,7 @@ def rejected_files(files: DataFrame, wanted: Sequence[str] = WANTED_EXTENSIONS,
                    skipped: Sequence[str] = SKIPPED_DIRECTORIES) -> DataFrame:
     """(path, fetched_at, error, reason): files outside any repository, and wanted files that were not fetched."""
     reason = (F.when(F.size(F.split("path", "/", -1)) < 3, "short path")
-              .when(_is_wanted("path", wanted, skipped) & (F.col("fetch_error").isNotNull() | F.col("content").isNull()),
+              .when(is_wanted("path", wanted, skipped) & (F.col("fetch_error").isNotNull() | F.col("content").isNull()),
                     "failed fetch"))
     return (files.select("path", "fetched_at", F.coalesce("fetch_error", reason).alias("error"), reason.alias("reason"))
             .filter("reason IS NOT NULL").dropDuplicates(["path"]))

@@ -94,6 +94,24 @@ def target_rate_encode(df: DataFrame, ticket: str = "ticket", label: str = "surv
             .withColumn("ticket_rate", F.coalesce(F.col("ticket_rate"), F.lit(default))))
 
 
+def rates_without_fold(df: DataFrame, key: str, label: str, fold: str, folds: int, default: float = 0.5) -> DataFrame:
+    """Add ``rates``: for each held-out fold the mean label of the other rows that share ``key``.
+
+    Neither rows of the held-out fold nor the row itself count, so a rate never
+    tells a row's own label; ``default`` stands where nothing is left.  Labels
+    are summed per key and fold first, so a key with very many rows joins as one.
+    """
+    sums = df.groupBy(key).agg(*[F.struct(
+        F.coalesce(F.sum(F.when(F.col(fold) != f, F.col(label))), F.lit(0)).alias("s"),
+        F.count_if(F.col(fold) != f).alias("n")).alias(f"_f{f}") for f in range(folds)])
+    own = lambda f, c: F.when(F.col(fold) != f, c).otherwise(0)
+    rates = [F.coalesce(F.try_divide((F.col(f"_f{f}.s") - own(f, F.col(label))).cast("double"),
+                                     (F.col(f"_f{f}.n") - own(f, F.lit(1))).cast("double")), F.lit(default))
+             for f in range(folds)]
+    return (df.join(broadcast_if_small(sums), key, "left").withColumn("rates", F.array(*rates))
+            .drop(*[f"_f{f}" for f in range(folds)]))
+
+
 def prepare_passengers(df: DataFrame) -> DataFrame:
     """Log fare, gap filling, ticket rate, title, capped family counts and
     short codes, each fitted on all given rows, in this order.

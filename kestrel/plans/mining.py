@@ -280,6 +280,45 @@ def import_report(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# --- repositories and their files -----------------------------------------------------
+
+def repository_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every repository with its stars and what its crawled files hold."""
+    name = F.concat("owner", F.lit("/"), "repo_name").alias("full_name")
+    files = _corpus(spark, base)
+    lines = F.when(F.col("file_name") == "README.md", F.size(C.line_array("content")).cast("long"))
+    held = files.groupBy(name).agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("extension") == "ipynb").alias("notebooks"),
+                                   F.max(lines).alias("readme_lines"))
+    notebooks = files.filter(F.col("extension") == "ipynb").select("path", "content")
+    imports = C.normalize_imports(C.import_lines(C.notebook_lines(C.parse_notebooks(notebooks))))
+    libraries = (C.with_path_parts(imports.select("path", "library").distinct()).groupBy(name)
+                 .agg(F.count_distinct("library").alias("libraries")))
+    failed = (C.with_path_parts(read_table(spark, base, "repo_files").filter(C.is_wanted("path") & F.col("fetch_error").isNotNull())
+                                .select("path").distinct())
+              .filter(F.size("_parts") >= 3).groupBy(name).agg(F.count(F.lit(1)).alias("failed_files")))
+    repos = read_table(spark, base, "repositories").dropDuplicates(["full_name"]).select("full_name", "language", "stars")
+    counts = ["files", "notebooks", "libraries", "failed_files"]
+    return (repos.join(held, "full_name", "left").join(libraries, "full_name", "left").join(failed, "full_name", "left")
+            .fillna(0, counts).select("full_name", "language", "stars", "files", "notebooks", "readme_lines", *counts[2:]))
+
+
+def library_trends(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """How many notebooks import each popular library, by the year in which their repository was created."""
+    repos = read_table(spark, base, "repositories").dropDuplicates(["full_name"]).select(
+        "full_name", F.year("created_at").alias("year"))
+    notebooks = (_mined(spark, base).filter(F.col("extension") == "ipynb")
+                 .select("path", F.concat("owner", F.lit("/"), "repo_name").alias("full_name"))
+                 .join(repos, "full_name").select("path", "year"))
+    imports = cut_lineage(_imports(spark, base).select("path", "library").distinct())
+    names = [r["name"] for r in C.popularity(imports, "library", 1, k).collect()]
+    years = notebooks.groupBy("year").agg(F.count(F.lit(1)).alias("year_notebooks"))
+    every = years.select("year", "year_notebooks", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")).alias("library"))
+    used = (imports.filter(F.col("library").isin(names)).join(notebooks, "path").groupBy("library", "year")
+            .agg(F.count(F.lit(1)).alias("notebooks")))
+    return every.join(used, ["library", "year"], "left").fillna(0, ["notebooks"]).select(
+        "library", "year", "notebooks", "year_notebooks", (F.col("notebooks") * 100.0 / F.col("year_notebooks")).alias("percent"))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over ``repositories`` and ``repo_files``.
 

@@ -9,6 +9,7 @@ passes over the data (one for the Grams, one to score every candidate).
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from kestrel.operators import models as MD
 from kestrel.operators.common import rank_rows, rounded, run_parallel
 from kestrel.operators.splits import fold_column, split_column
 from kestrel.plans.passengers import prepared_features
-from kestrel.session import keep, output_path
-from kestrel.sources.tables import read_csv, write_csv
+from kestrel.session import cut_lineage, keep, output_path
+from kestrel.sources.tables import read_csv, read_table, write_csv
 
 LABEL = "survived"
 SELECTED = 33
@@ -142,6 +143,47 @@ def compare_passenger_models(spark: SparkSession, base: str) -> DataFrame:
     return rank_rows(aucs, [F.desc_nulls_last("auc"), F.asc("model")]).select("model", "auc", "rank")
 
 
+def passenger_model_metrics(spark: SparkSession, base: str,
+                            metrics: Sequence = ("auc", "accuracy", "precision", "recall", "f1")) -> DataFrame:
+    """The eight compared models judged by several metrics; callers may add their own (see ``metrics_by_group``)."""
+    scores = keep(model_test_scores(spark, base))
+    found = M.metrics_by_group(scores, "score", LABEL, "model", metrics)
+    return rank_rows(found, [rounded("value").desc_nulls_last(), F.asc("model")], partition_by=["metric"]).select(
+        "model", "metric", "value", "rank")
+
+
+def score_passengers_out_of_fold(spark: SparkSession, base: str, folds: int = 5, alpha: float = 1.0,
+                                 out: str | None = None) -> DataFrame:
+    """Score every labelled passenger by a ridge model that never saw their label.
+
+    Scaling limits, ticket rates and the model are fitted anew for each held-out
+    fold.  The AUC over all scores is written as a table of its own.
+    """
+    wide, names = prepared_features(spark, base)
+    ids = FE.column_ids(names)
+    ticket_rate = ids[names.index("ticket_rate")]
+    tickets = read_table(spark, base, "passengers").dropDuplicates(["passenger_id"]).filter(F.col(LABEL).isNotNull())
+    rated = FE.rates_without_fold(
+        tickets.select("passenger_id", "ticket", LABEL, F.pmod("passenger_id", F.lit(folds)).cast("int").alias("fold")),
+        "ticket", LABEL, "fold", folds)
+    rows = cut_lineage(wide.drop(ticket_rate).join(rated.select("passenger_id", "fold", "rates"), "passenger_id"))
+
+    def held_out(f: int) -> DataFrame:
+        known = rows.withColumn(ticket_rate, F.get("rates", F.lit(f)))
+        train, test = known.filter(F.col("fold") != f), known.filter(F.col("fold") == f)
+        result = ["passenger_id", "fold", LABEL, F.get("rates", F.lit(f)).alias("ticket_rate")]
+        if train.isEmpty():
+            return test.select(*result, F.lit(None).cast("double").alias("score"))
+        limits = FE.minmax_limits(train, ids)
+        fit = L.ridge_from_gram(L.gram_by_group(FE.apply_minmax(train, ids, limits), ids, LABEL)[0], alpha)
+        score = sum((F.col(i) * F.lit(float(w)) for i, w in zip(ids, fit.weights)), F.lit(fit.intercept))
+        return FE.apply_minmax(test, ids, limits).select(*result, score.alias("score"))
+
+    scores = cut_lineage(reduce(DataFrame.unionByName, run_parallel([lambda f=f: held_out(f) for f in range(folds)])))
+    M.auc_by_group(scores, "score", LABEL).write.parquet(out or output_path(spark, "out_of_fold_auc"))
+    return scores
+
+
 # --- chi-squared selection and searches -----------------------------------------
 
 def _chi2_all(lab: DataFrame, names: Sequence[str], ids: Sequence[str]) -> np.ndarray:

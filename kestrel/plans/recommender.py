@@ -10,13 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import genres as G
 from kestrel.operators import recommend as R
+from kestrel.operators.common import rank_rows
 from kestrel.session import output_path
 from kestrel.sources.tables import read_table
 
 
+LAST_SECOND = 253_402_300_799
+"""The end of the year 9999, in epoch seconds."""
+
+
 def _tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "movies"), read_table(spark, base, "ratings")
 
@@ -96,6 +102,20 @@ def genre_year_stats(spark: SparkSession, base: str) -> DataFrame:
     return G.genre_year_stats(movies, ratings)
 
 
+def monthly_movie_charts(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies that the most people rated in each month, and their place in the month before."""
+    movies, ratings = _tables(spark, base)
+    titles = movies.select("movie_id", "title")
+    month = F.trunc(F.timestamp_seconds("rated_at"), "month").alias("month_start")
+    in_years = F.col("rated_at").between(0, LAST_SECOND)
+    rated = (ratings.filter(in_years).distinct().join(titles.select("movie_id"), "movie_id", "left_semi")
+             .groupBy(month, "movie_id").agg(F.count_distinct("user_id").alias("raters"), F.avg("rating").alias("mean_rating")))
+    places = rank_rows(rated, [F.desc("raters"), F.asc("movie_id")], partition_by=["month_start"])
+    before = places.select(F.add_months("month_start", 1).alias("month_start"), "movie_id", F.col("rank").alias("previous_rank"))
+    return (places.filter(F.col("rank") <= k).join(before, ["month_start", "movie_id"], "left").join(titles, "movie_id")
+            .select("month_start", "rank", "movie_id", "title", "raters", "mean_rating", "previous_rank"))
+
+
 def genre_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per genre counts, rating statistics and rankings, written as Parquet.
 
@@ -134,6 +154,17 @@ WHERE rn = 1"""
 
 MATCH_LIKED_TITLES_SQL = match_titles_sql()
 
+MONTHLY_MOVIE_CHARTS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ratings WHERE rated_at BETWEEN 0 AND {LAST_SECOND}
+             AND movie_id IN (SELECT movie_id FROM movies)),
+m AS (SELECT CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month_start, movie_id,
+             count(DISTINCT user_id) AS raters, avg(rating) AS mean_rating FROM r GROUP BY 1, 2),
+p AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY raters DESC, movie_id) AS INTEGER) AS rank FROM m)
+SELECT p.month_start, p.rank, p.movie_id, title, p.raters, p.mean_rating, b.rank AS previous_rank
+FROM p JOIN movies USING (movie_id)
+LEFT JOIN p b ON b.movie_id = p.movie_id AND b.month_start + INTERVAL 1 MONTH = p.month_start
+WHERE p.rank <= 10"""
+
 _PER_USER = f"""
 profile AS ({MATCH_LIKED_TITLES_SQL}),
 cur AS ({LATEST_RATINGS_SQL}),

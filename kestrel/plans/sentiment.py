@@ -15,7 +15,7 @@ from kestrel.functions.columns import confidence_band
 from kestrel.functions.text import ENGLISH_STOP_WORDS, bigrams, tokens, without_stop_words
 from kestrel.operators import metrics as M
 from kestrel.operators import text as TX
-from kestrel.operators.common import rank_rows, run_parallel
+from kestrel.operators.common import rank_rows, rounded, run_parallel, top_k
 from kestrel.operators.splits import bernoulli_sample, split_column
 from kestrel.session import keep, output_path
 from kestrel.sources.tables import read_table
@@ -109,6 +109,20 @@ def train_sentiment_model(spark: SparkSession, base: str, path: str | None = Non
     return model.transform(_targets(spark, base), KEY)
 
 
+def sentiment_term_weights(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` terms that speak most for a positive and for a negative post, and the posts that hold them."""
+    posts = keep(_targets(spark, base).select(KEY, "target", tokens("text").alias("tokens")))
+    weights = TX.NaiveBayesModel.fit(TX.term_counts(posts, KEY), posts.select(KEY, "target"), KEY).weights
+    weighed = weights.select("term", (F.col("w1") - F.col("w0")).alias("weight"))
+    sides = [top_k(weighed.filter(F.col("weight") * sign > 0), k, [rounded(F.col("weight") * -sign), F.asc("term")])
+             .withColumn("side", F.lit(side)) for side, sign in (("positive", 1), ("negative", -1))]
+    best = keep(sides[0].unionByName(sides[1]))
+    held = (posts.select("target", F.explode(F.array_distinct("tokens")).alias("term"))
+            .join(F.broadcast(best.select("term")), "term", "left_semi").groupBy("term")
+            .agg(F.count_if(F.col("target") == 1).alias("positive_posts"), F.count_if(F.col("target") == 0).alias("negative_posts")))
+    return best.join(held, "term").select("side", "rank", "term", "weight", "positive_posts", "negative_posts")
+
+
 def sentiment_band_counts(spark: SparkSession, base: str, lo: float = 0.03,
                           hi: float = 0.97) -> DataFrame:
     """Posts per confidence band of the trained model, all bands present."""
@@ -160,7 +174,7 @@ def sentiment_model_search(spark: SparkSession, base: str, seed: int = 42, top:
     rows = run_parallel([lambda v=v: _variant_metrics(train, test, v, classifier)
                          for v in chosen], parallelism)
     table = spark.createDataFrame(rows, "name string, auc double, accuracy double")
-    ranked = rank_rows(table, [F.desc_nulls_last("auc"), F.asc("name")])
+    ranked = rank_rows(table, [rounded("auc").desc_nulls_last(), F.asc("name")])
     return ranked.select("name", "auc", "accuracy", "rank", (F.col("rank") <= top).alias("top"))
 
 
