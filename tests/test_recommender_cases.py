@@ -1,4 +1,4 @@
-"""The recommender on small hand-built tables, including the classic
+"""The recommender on small hand-built tables, including a
 five-movie catalogue and the edge cases of profile matching and scores."""
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from kestrel.operators import genres as G
 from kestrel.operators import recommend as R
 
 MOVIES = [
-    (1, "Toy Story (1995)", "Adventure|Animation|Children|Comedy|Fantasy"),
-    (2, "Jumanji (1995)", "Adventure|Children|Fantasy"),
-    (3, "Grumpier Old Men (1995)", "Comedy|Romance"),
-    (4, "Waiting to Exhale (1995)", "Comedy|Drama|Romance"),
-    (5, "Father of the Bride Part II (1995)", "Comedy"),
+    (1, "Paper Harbour (2003)", "Adventure|Animation|Children|Comedy|Fantasy"),
+    (2, "Lanterns (2001)", "Adventure|Children|Fantasy"),
+    (3, "Two Left Boots (1998)", "Comedy|Romance"),
+    (4, "The Slow Ferry (2007)", "Comedy|Drama|Romance"),
+    (5, "My Cousin the Mayor: Part II (2010)", "Comedy"),
 ]
 MOVIE_SCHEMA = "movie_id long, title string, genres string"
 RATING_SCHEMA = "user_id long, movie_id long, rating double, rated_at long"
@@ -61,15 +61,15 @@ def test_genre_rating_stats(spark, movies):
 
 
 def test_match_titles(movies):
-    got = R.match_titles(movies, [("toy story", 5.0), ("jumanji", 5.0)]).collect()
+    got = R.match_titles(movies, [("paper harbour", 5.0), ("lanterns", 5.0)]).collect()
     assert sorted((r.movie_id, r.wanted) for r in got) == [(1, 5.0), (2, 5.0)]
 
 
 def test_match_titles_edge_cases(movies):
     assert R.match_titles(movies, [("nothing here", 5.0)]).count() == 0
-    assert R.match_titles(movies, [("Toy", 5.0)]).count() == 0
-    assert R.match_titles(movies, [("toy", 0.0), ("story", 5.0)]).count() == 0
-    first = R.match_titles(movies, [("toy", 3.0), ("story", 5.0)]).collect()
+    assert R.match_titles(movies, [("Paper", 5.0)]).count() == 0
+    assert R.match_titles(movies, [("paper", 0.0), ("harbour", 5.0)]).count() == 0
+    first = R.match_titles(movies, [("paper", 3.0), ("harbour", 5.0)]).collect()
     assert [(r.movie_id, r.position, r.wanted) for r in first] == [(1, 1, 3.0)]
 
 
@@ -144,8 +144,8 @@ def test_latest_rating_wins(spark):
 def test_results_do_not_depend_on_partitioning(spark, movies):
     rows = [(u, m, float((u * m) % 5 + 1), u) for u in range(1, 40) for m in range(1, 6)]
     r = spark.createDataFrame(rows, RATING_SCHEMA)
-    a = R.recommend(movies, r, [("toy", 5.0)], 5, 3).orderBy("rank").collect()
-    b = R.recommend(movies.coalesce(1), r.repartition(7), [("toy", 5.0)], 5, 3) \
+    a = R.recommend(movies, r, [("paper", 5.0)], 5, 3).orderBy("rank").collect()
+    b = R.recommend(movies.coalesce(1), r.repartition(7), [("paper", 5.0)], 5, 3) \
         .orderBy("rank").collect()
     assert a == b
 
