@@ -142,39 +142,52 @@ def test_toxicity(spark):
 
 
 def test_domain_scores(spark):
-    rows = [(i, ("good " if i % 2 else "bad ") * 9 + f"x{i}", i % 2 == 1) for i in range(40)] + [(99, None, False)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, curated boolean")
-    got = {r.doc_id: r for r in domain_scores.score_texts(docs, domain_scores.count_bigrams(docs)).collect()}
-    assert got[99].difference == 0 and got[99].n_words == 0
+    rows = [(i, ("good " if i % 2 else "bad ") * 9 + f"x{i}", i % 2 == 1) for i in range(40)]
+    rows += [(99, None, False), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, curated boolean").withColumn("n", F.lit("clash"))
+    got = {r.doc_id: r for r in domain_scores.score_texts(docs).collect()}
+    assert len(got) == 42
+    assert all(got[i].difference == 0 and got[i].n_words == 0 for i in (99, None))
     assert max(got[i].difference for i in range(1, 40, 2)) < min(got[i].difference for i in range(0, 40, 2))
+    assert domain_scores.score_texts(docs.limit(0)).count() == 0
 
 
 def test_domain_counts_are_exact_at_any_size(spark, monkeypatch):
-    monkeypatch.setattr(domain_scores, "SPREAD", 3)
+    monkeypatch.setattr(domain_scores, "RANGE_WORDS", 20_000)
     rng = random.Random(4)
     texts = ["the same " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(3000)) for _ in range(250)]
+    texts += ["the same the same " * 40_000, "the same"]
     docs = spark.createDataFrame([(i, t, i % 2 == 0) for i, t in enumerate([*texts, texts[0]])],
                                  "doc_id long, text string, curated boolean")
-    docs = docs.unionByName(docs.filter("doc_id = 1"))
-    counts = domain_scores.count_bigrams(docs)
+    docs = docs.unionByName(docs.filter("doc_id = 1")).repartition(7)
+    got = domain_scores.score_texts(docs).collect()
+    assert sorted(r.doc_id for r in got) == sorted([*range(253), 1])
+
     rows = [t.split() for t in [*texts, texts[0], texts[1]]]
-    assert counts.count() == len({p for w in rows for p in zip(["", *w], w, strict=False)})
-    got = domain_scores.score_texts(docs, counts).collect()
-    assert sorted(r.doc_id for r in got) == sorted([*range(251), 1])
-    assert {r.n_words for r in got} == {3002}
-
-    curated = [*range(0, 251, 2)]
-    pairs, words, before = (Counter() for _ in range(3))
-    for i in curated:
-        pairs.update(zip(["", *rows[i]], rows[i], strict=False))
-        words.update(rows[i])
-        before.update(["", *rows[i][:-1]])
-    total, size = sum(words.values()), len({w for r in rows for w in r})
-    loss = 0
-    for p, w in zip(["", *rows[3]], rows[3], strict=False):
-        single = (words[w] + domain_scores.UNSEEN) / (total + domain_scores.UNSEEN * size)
-        loss -= math.log(0.5 * min((pairs[p, w] + single) / (before[p] + 1), 1) + 0.5 * single)
-    assert next(r.curated_loss for r in got if r.doc_id == 3) == pytest.approx(loss / 3002)
+    good = [i % 2 == 0 for i in range(253)] + [False]
+    bigrams = lambda w: list(zip(["", *w], w, strict=False))
+    counts = {}
+    for model in ("curated", "corpus"):
+        counts[model] = [Counter() for _ in range(3)]
+        for w, curated in zip(rows, good, strict=True):
+            if curated or model == "corpus":
+                for counter, found in zip(counts[model], (bigrams(w), w, ["", *w[:-1]]), strict=True):
+                    counter.update(found)
+    vocabulary, size = len(counts["corpus"][1]), sum(counts["curated"][1].values())
+    for r in got:
+        w = rows[r.doc_id]
+        own = [Counter(bigrams(w)), Counter(w), Counter(["", *w[:-1]])]
+        assert r.n_words == len(w)
+        for model, loss in (("curated", r.curated_loss), ("corpus", r.corpus_loss)):
+            scale = size / sum(counts[model][1].values())
+            own_counted = model == "corpus" or good[r.doc_id]
+            expected = 0
+            for (p, x), n in own[0].items():
+                pair, word, before = (scale * (c[k] - own_counted * o[k]) for c, o, k in
+                                      zip(counts[model], own, ((p, x), x, p), strict=True))
+                single = (word + domain_scores.UNSEEN) / (size + domain_scores.UNSEEN * vocabulary)
+                expected -= n * math.log(0.5 * min((pair + single) / (before + 1), 1) + 0.5 * single)
+            assert loss == pytest.approx(expected / len(w))
 
 
 @pytest.mark.parametrize("record, turns", [
