@@ -57,9 +57,13 @@ def bigrams(toks: str | Column) -> Column:
     return F.when(n >= 2, pairs).otherwise(F.array().cast("array<string>"))
 
 
+def word_runs(text: str | Column) -> Column:
+    """Maximal runs of Unicode letters and digits, lower-cased."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.transform(F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
+
+
 def words(text: str | Column) -> Column:
     """Maximal runs of Unicode letters and digits, lower-cased, at least two
     characters long and not made of digits only."""
-    c = F.col(text) if isinstance(text, str) else text
-    runs = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.filter(F.transform(runs, F.lower), lambda w: (F.length(w) >= 2) & ~w.rlike(r"^\p{Nd}+$"))
+    return F.filter(word_runs(text), lambda w: (F.length(w) >= 2) & ~w.rlike(r"^\p{Nd}+$"))

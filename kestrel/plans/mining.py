@@ -17,6 +17,7 @@ from kestrel.operators import corpus as C
 from kestrel.operators.common import rank_rows
 from kestrel.operators.ordered import exact_quantiles, global_row_number
 from kestrel.operators.profile import histogram
+from kestrel.operators.search import search
 from kestrel.session import cut_lineage, keep, output_path
 from kestrel.sources.folders import scan_folder
 from kestrel.sources.tables import read_table, write_csv
@@ -319,6 +320,14 @@ def library_trends(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
         "library", "year", "notebooks", "year_notebooks", (F.col("notebooks") * 100.0 / F.col("year_notebooks")).alias("percent"))
 
 
+def search_repositories(spark: SparkSession, base: str, phrase: str = "data science ***") -> DataFrame:
+    """Repositories ranked for a search phrase by their names, descriptions and markdown files."""
+    repos = read_table(spark, base, "repositories").dropDuplicates(["full_name"])
+    about = repos.select("full_name", F.explode(F.array("full_name", "description")).alias("text"))
+    files = _markdown(spark, base).select(F.concat("owner", F.lit("/"), "repo_name").alias("full_name"), F.col("content").alias("text"))
+    return search(repos, about.unionByName(files), phrase, "full_name")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over ``repositories`` and ``repo_files``.
 
@@ -399,3 +408,17 @@ NOTEBOOKS_PER_OWNER_HISTOGRAM_SQL = _histogram_sql(
 
 README_LENGTH_HISTOGRAM_SQL = _histogram_sql(
     README_LINE_STATS_SQL, "lines", README_EDGES, ["1 to 20", "21 to 40", "over 40"], "files")
+
+SEARCH_REPOSITORIES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (full_name) full_name, description FROM repositories),
+parts AS (SELECT full_name, full_name AS text FROM r UNION ALL SELECT full_name, description FROM r
+          UNION ALL SELECT owner || '/' || repo_name, content FROM ({_MINED_SQL}) WHERE suffix(file_name, 'md')),
+w AS (SELECT full_name, lower(unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{Nd}}]+'))) AS word
+      FROM parts WHERE full_name IN (SELECT full_name FROM r)),
+s AS (SELECT full_name, count(*) AS words FROM w GROUP BY full_name),
+c AS (SELECT full_name, word, count(*) AS n FROM w WHERE word IN ('data', 'science') GROUP BY full_name, word),
+d AS (SELECT word, ln(((SELECT count(*) FROM r) + 1.0) / (count(*) + 1.0)) AS weight FROM c GROUP BY word),
+f AS (SELECT full_name, sum(n * weight) / any_value(words) AS score, CAST(count(*) AS INTEGER) AS matched
+      FROM c JOIN d USING (word) JOIN s USING (full_name) GROUP BY full_name)
+SELECT CAST(row_number() OVER (ORDER BY matched DESC, round(score, 9) DESC, full_name) AS INTEGER) AS rank,
+       full_name, score, matched FROM f"""

@@ -8,26 +8,30 @@ other; the SQL constants restate the exact ones for the tests.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import confidence_band
 from kestrel.functions.text import ENGLISH_STOP_WORDS, bigrams, tokens, without_stop_words
 from kestrel.operators import metrics as M
 from kestrel.operators import text as TX
+from kestrel.operators.chains import chain_ends
 from kestrel.operators.common import rank_rows, rounded, run_parallel, top_k
 from kestrel.operators.splits import bernoulli_sample, split_column
 from kestrel.session import keep, output_path
 from kestrel.sources.tables import read_table
 
 KEY = "post_id"
+REPOST = r"(?s)\ART @([A-Za-z0-9_]+): (.+)\z"
+
+
+def _target() -> Column:
+    return F.when(F.trim(F.col("polarity")).try_cast("int") == 4, 1).otherwise(0).alias("target")
 
 
 def post_targets(posts: DataFrame) -> DataFrame:
     """``post_id, target, text``: target 1 when polarity reads as 4."""
-    polarity = F.trim(F.col("polarity")).try_cast("int")
-    return (posts.dropDuplicates([KEY])
-            .select(KEY, F.when(polarity == 4, 1).otherwise(0).alias("target"), "text"))
+    return posts.dropDuplicates([KEY]).select(KEY, _target(), "text")
 
 
 def _targets(spark: SparkSession, base: str) -> DataFrame:
@@ -191,6 +195,25 @@ def sentiment_threshold_report(spark: SparkSession, base: str, lo: float = 0.05,
     return M.classification_report(conf, classes, classes, "n", with_accuracy=False)
 
 
+def trace_reposts(spark: SparkSession, base: str) -> DataFrame:
+    """The posts that others repeated, with how many did, directly or through another repost.
+
+    A repost reads ``RT @author: text`` and belongs to the post of that author with
+    exactly that text, the one with the lowest id where there are several.
+    """
+    posts = (read_table(spark, base, "labelled_posts").filter(F.col("text").isNotNull()).dropDuplicates([KEY])
+             .select(KEY, "author", _target(), "text"))
+    reposts = posts.filter(F.regexp_like("text", F.lit(REPOST))).select(
+        F.col(KEY).alias("id"), F.regexp_extract("text", REPOST, 1).alias("author"), F.regexp_extract("text", REPOST, 2).alias("text"))
+    sources = posts.groupBy("author", "text").agg(F.min(KEY).alias("next"))
+    ends = chain_ends(reposts.join(sources, ["author", "text"]).select("id", "next"))
+    who = posts.select(F.col(KEY).alias("id"), F.col("author").alias("reposter"), F.col("target").alias("own_target"))
+    origins = posts.select(F.col(KEY).alias("end"), "author", "target")
+    return (ends.join(who, "id").join(origins, "end").groupBy(F.col("end").alias(KEY), "author")
+            .agg(F.count(F.lit(1)).alias("reposts"), F.count_distinct("reposter").alias("reposters"),
+                 F.max("steps").alias("longest_chain"), F.count_if(F.col("own_target") == F.col("target")).alias("same_target")))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the table ``labelled_posts``.
 
@@ -262,3 +285,19 @@ b AS (SELECT CASE WHEN prob_positive >= 0.97 THEN 'positive' WHEN prob_positive
 SELECT g.band, count(b.band) AS posts
 FROM (VALUES ('negative'), ('neutral'), ('positive')) g(band) LEFT JOIN b USING (band)
 GROUP BY g.band"""
+
+TRACE_REPOSTS_SQL = r"""
+WITH RECURSIVE p AS (
+  SELECT post_id, author, text, CASE WHEN TRY_CAST(trim(polarity) AS INTEGER) = 4 THEN 1 ELSE 0 END AS target
+  FROM (SELECT DISTINCT ON (post_id) * FROM labelled_posts) WHERE text IS NOT NULL),
+q AS (SELECT post_id, regexp_extract(text, '^RT @([A-Za-z0-9_]+): ', 1) AS handle,
+             regexp_replace(text, '^RT @[A-Za-z0-9_]+: ', '') AS quote
+      FROM p WHERE regexp_matches(text, '^RT @[A-Za-z0-9_]+: ')),
+l AS (SELECT q.post_id, min(p.post_id) AS source FROM q JOIN p ON p.author = handle AND p.text = quote
+      WHERE quote <> '' GROUP BY q.post_id),
+c AS (SELECT post_id, source, 1 AS steps FROM l
+      UNION ALL SELECT c.post_id, l.source, steps + 1 FROM c JOIN l ON l.post_id = c.source)
+SELECT o.post_id, o.author, count(*) AS reposts, count(DISTINCT p.author) AS reposters,
+       CAST(max(steps) AS INTEGER) AS longest_chain, count(*) FILTER (WHERE p.target = o.target) AS same_target
+FROM c JOIN p USING (post_id) JOIN p o ON o.post_id = c.source
+WHERE c.source NOT IN (SELECT post_id FROM l) GROUP BY o.post_id, o.author"""
