@@ -7,6 +7,7 @@ over tables registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,18 @@ def recommend_movies_cosine(spark: SparkSession, base: str,
                        R.COSINE).orderBy("rank")
 
 
+def recommend_movies_at_scale_benchmark(spark: SparkSession, base: str, usual_rate: float = 20_000_000 / 420) -> DataFrame:
+    """One row that tells how long ``recommend_movies`` took over all ratings, from reading the tables
+    to the last recommendation, and how many times ``usual_rate`` ratings a second that is."""
+    start = time.perf_counter()
+    found = [r["movie_id"] for r in recommend_movies(spark, base).select("rank", "movie_id").orderBy("rank").collect()]
+    seconds = time.perf_counter() - start
+    rate = F.col("ratings") / F.lit(seconds)
+    return (read_table(spark, base, "ratings").agg(F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"))
+            .select("ratings", "users", F.lit(found).cast("array<long>").alias("movie_ids"), F.lit(seconds).alias("seconds"),
+                    rate.alias("ratings_per_second"), (rate / usual_rate).alias("speedup")))
+
+
 def match_liked_titles(spark: SparkSession, base: str,
                        patterns: Sequence[tuple[str, float]] = R.DEFAULT_PATTERNS) -> DataFrame:
     """Liked title patterns resolved to catalogue movies."""

@@ -10,6 +10,8 @@ import pytest
 
 from kestrel.operators import genres as G
 from kestrel.operators import recommend as R
+from kestrel.plans import recommender
+from kestrel.sources.tables import read_table
 
 MOVIES = [
     (1, "Paper Harbour (2003)", "Adventure|Animation|Children|Comedy|Fantasy"),
@@ -180,3 +182,10 @@ def test_genre_year_stats_by_brute_force(spark):
     # movie 1 is listed twice, so its two ratings count in both rows
     assert got[("drama", 1937)] == (3, 5, 19.0, 19.0 / 5)
     assert got[("drama", 2001)] == (1, 0, None, None)
+
+
+def test_timed_recommendations(spark, sf_small):
+    row = recommender.recommend_movies_at_scale_benchmark(spark, sf_small, usual_rate=2.0).first()
+    assert row.movie_ids == [r.movie_id for r in recommender.recommend_movies(spark, sf_small).orderBy("rank").collect()]
+    assert row.ratings == read_table(spark, sf_small, "ratings").count()
+    assert row.seconds > 0 and row.speedup == pytest.approx(row.ratings / row.seconds / 2)
