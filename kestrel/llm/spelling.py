@@ -42,6 +42,16 @@ def words(docs: DataFrame, shortest: int = MIN_LETTERS) -> DataFrame:
     return found.withColumn("word", F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", _UPPER, _LOWER)))
 
 
+def _join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join by shuffling both sides.
+
+    Spark judges a stored table by its compressed files and overlooks the rows
+    that an explode adds.  It would send sides of many times the allowed size
+    through the driver to every executor.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _node(depth: Column) -> Column:
     """Node of the trie that the first ``depth`` letters of a word lead to."""
     return F.xxhash64("side", "length", F.substring("letters", F.lit(1), depth))
@@ -85,7 +95,7 @@ def _edited(sides: DataFrame, edges: DataFrame) -> DataFrame:
     # A node has at most as many children as there are letters.
     branches = (edges.filter("span = 1").groupBy("node").agg(F.collect_set(F.struct("read", "child")).alias("ways"))
                 .filter(F.size("ways") > 1))
-    replaced = (at.withColumn("node", _node(F.col("position"))).join(branches, "node")
+    replaced = (_join(at.withColumn("node", _node(F.col("position"))), branches, "node")
                 .select("*", F.explode("ways").alias("way")).filter("way.read != letter")
                 .select(*state, F.lit(False).alias("shorter"), F.col("way.child").alias("node")))
     # Leaving out any letter of a run of equal ones gives the same word: only the first of the run is tried.
@@ -110,14 +120,14 @@ def neighbours(vocabulary: DataFrame) -> DataFrame:
         span = 1 << level
         reads = left.bitwiseAND(F.lit(span)) != 0
         edge = edges.filter(F.col("span") == span).select("node", "read", "child")
-        moved = (frontier.filter(reads).withColumn("read", F.substring("letters", F.col("position") + 1, F.lit(span)))
-                 .join(edge, ["node", "read"])
+        reading = frontier.filter(reads).withColumn("read", F.substring("letters", F.col("position") + 1, F.lit(span)))
+        moved = (_join(reading, edge, ["node", "read"])
                  .select("word", "n", "letters", (F.col("position") + span).alias("position"), "shorter",
                          F.col("child").alias("node")))
         frontier = stored(frontier.filter(~reads).unionByName(moved), "trie_frontier")
     ends = sides.select(_node(F.col("length")).alias("node"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     # Nodes are 64-bit digests, so the found pairs are compared letter by letter.
-    found = (frontier.join(ends, "node").filter(F.levenshtein("word", "near", 1) == 1)
+    found = (_join(frontier, ends, "node").filter(F.levenshtein("word", "near", 1) == 1)
              .select("word", "n", "near", "near_n", "shorter"))
     back = found.filter("shorter").select(F.col("near").alias("word"), F.col("near_n").alias("n"),
                                           F.col("word").alias("near"), F.col("n").alias("near_n"))
@@ -129,7 +139,7 @@ def _roots(forms: DataFrame, links: int) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "spelling_roots")
     for _ in range(links.bit_length()):
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")),
+        roots = stored(_join(roots, onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")),
                        "spelling_roots")
     return roots
 
@@ -148,10 +158,10 @@ def group_variants(found: DataFrame) -> DataFrame:
     near = (neighbours(vocabulary).groupBy("word")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")))
     is_form = -F.col("best.less") >= RATIO * F.col("n")
-    forms = stored(vocabulary.join(near, "word", "left").select(
+    forms = stored(_join(vocabulary, near, "word", "left").select(
         "word", F.when(is_form, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, -F.col("best.less")).alias("form_n")), "spelling_forms")
     most = forms.agg(F.max("n")).first()[0] or 1
     roots = _roots(forms.filter("form IS NOT NULL"), int(math.log(most, RATIO)) + 1)
-    return (forms.join(roots, "word", "left")
+    return (_join(forms, roots, "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

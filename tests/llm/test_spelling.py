@@ -54,3 +54,18 @@ def test_words_are_whole_runs(spark):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, word string")
     got = Counter(map(tuple, spelling.words(docs).collect()))
     assert got == {(0, "Éclair"): 2, (0, "eclairs"): 1, (0, "abcdefg"): 1, (3, "straße"): 20_000}
+
+
+def test_no_join_side_passes_through_the_driver(spark, monkeypatch):
+    plans, write = [], spelling.stored
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(spelling, "stored", stored)
+    words = spark.createDataFrame([("marble",)] * 5 + [("marbles",)] * 30, "word string")
+    found = spelling.group_variants(words)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not [p for p in plans if "Broadcast" in p]
