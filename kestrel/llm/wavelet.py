@@ -30,14 +30,15 @@ class WaveletMatrix:
         seq = seq.astype(np.uint16 if not len(seq) or seq.max() < 1 << 16 else np.uint32)
         planes = []
         for p in reversed(range(int(seq.max()).bit_length() if len(seq) else 0)):
-            ones = (seq >> p & 1).astype(bool)
+            ones = (seq & seq.dtype.type(1 << p)) != 0
             bits = np.zeros(-(-len(seq) // BLOCK) * BLOCK // 8, dtype=np.uint8)
             packed = np.packbits(ones, bitorder="little")
             bits[:len(packed)] = packed
             per_block = np.bitwise_count(bits.view(np.uint64)).reshape(-1, BLOCK // 64).sum(1)
             before = np.concatenate([[0], np.cumsum(per_block)]).astype(np.uint32)
             planes.append((len(seq) - int(before[-1]), bits, before))
-            seq = np.concatenate([seq[~ones], seq[ones]])
+            # Taking by place is faster than by mask where ones and zeros follow each other without order.
+            seq = np.concatenate([seq.take(np.flatnonzero(~ones)), seq.take(np.flatnonzero(ones))])
         return cls(len(seq), planes)
 
     def to_bytes(self) -> bytes:
