@@ -17,3 +17,13 @@ def test_every_file_is_found(spark, tmp_path):
     assert got == {path: (len(content), content) for path, content in files.items()}
     lines = {r.path: r.lines for r in folder_inventory(spark, str(tmp_path)).collect()}
     assert lines == {"a/b c/é+ü.txt": 2, ".hidden/_f": 0, "errors.txt": 1, "a/100%25.md": 2, "a/t.CSV": 1}
+
+
+def test_no_list_of_files_passes_through_the_driver(spark, tmp_path):
+    for folder in ("a/b", "a/c", "d"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "f.txt").write_text(folder)
+    found = scan_folder(spark, str(tmp_path))
+    assert found.inputFiles() == []
+    assert sorted((r.path, bytes(r.content)) for r in found.collect()) == [
+        ("a/b/f.txt", b"a/b"), ("a/c/f.txt", b"a/c"), ("d/f.txt", b"d")]
