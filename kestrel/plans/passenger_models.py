@@ -21,7 +21,7 @@ from kestrel.operators import linear as L
 from kestrel.operators import metrics as M
 from kestrel.operators import models as MD
 from kestrel.operators.common import rank_rows, rounded, run_parallel
-from kestrel.operators.splits import fold_column, split_column
+from kestrel.operators.splits import fold_column, split_column, unit_hash
 from kestrel.plans.passengers import prepared_features
 from kestrel.session import cut_lineage, keep, output_path
 from kestrel.sources.tables import read_csv, read_table, write_csv
@@ -30,6 +30,12 @@ LABEL = "survived"
 SELECTED = 33
 ALPHAS = (0.0, 1e-20, 1e-15, 1e-10, 1e-8, 1e-4, 1e-3, 1e-2, 1.0, 5.0, 10.0, 20.0)
 
+RANGE_ROWS, CUT_ROWS = 1_000_000, 5_000
+"""Scored rows for each range that is put in order on its own, and rows that the cuts between ranges come from."""
+
+HELD_SCORES = 5_000_000
+"""Scores that a task gathers before it packs them."""
+
 
 def _labelled_wide(spark: SparkSession, base: str, scaled: bool):
     wide, names = prepared_features(spark, base)
@@ -210,45 +216,53 @@ def _fold_inputs(spark: SparkSession, base: str, folds: int, seed: int):
     return lab, names, ids, grams, total
 
 
-def _score_candidates(lab: DataFrame, ids: Sequence[str], weights: np.ndarray,
-                      intercepts: np.ndarray, cand_names: Sequence, held_out_only: bool) -> DataFrame:
-    """Score every candidate model on every row in one pass.
+def _candidate_aucs(lab: DataFrame, ids: Sequence[str], weights: np.ndarray, intercepts: np.ndarray,
+                    cand_names: Sequence, held_out_only: bool, rows: int) -> DataFrame:
+    """``cand, fold, side, auc`` of every candidate model, all scored in one pass.
 
     ``weights[f, c]`` and ``intercepts[f, c]`` are candidate c fitted
     without fold f.  Rows of fold r get, for each candidate, the score of
     the model that held fold r out (side 'test') and, unless
     ``held_out_only``, the scores of the other folds' models (side
-    'train').
+    'train').  With many ``rows``, scores are put in order in ranges, whose
+    cuts come from about ``CUT_ROWS`` rows; they matter for balance only.
     """
     ids = list(ids)
     n_folds, n_cand = intercepts.shape
-    cand = np.array(cand_names, dtype=float)
+    cand = [float(c) for c in cand_names]
+    ranges = -(-rows // RANGE_ROWS)
+    cuts = np.zeros((n_folds, n_cand, 0))
+    if ranges > 1:
+        some = lab.filter(unit_hash(["passenger_id"], salt="cuts") < CUT_ROWS / rows).select(*ids).toPandas().to_numpy(dtype=float)
+        cuts = np.array([np.quantile(some @ weights[f].T + intercepts[f], np.arange(1, ranges) / ranges, axis=0).T
+                         for f in range(n_folds)])
+
+    def packed(held: dict[tuple[int, str], list]) -> Iterator[pd.DataFrame]:
+        for (f, side), parts in held.items():
+            scores, y = (np.concatenate(x) for x in zip(*parts))
+            yield pd.DataFrame([(cand[c], f, side, *row) for c in range(n_cand)
+                                for row in M.pack_scores(scores[:, c], y, cuts[f, c])],
+                               columns=["cand", "fold", "side", "range", "scores", "pos", "neg"])
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = {}, 0
         for pdf in batches:
-            if pdf.empty:
-                continue
             x = pdf[ids].to_numpy(dtype=float)
             y = pdf[LABEL].to_numpy(dtype=np.int32)
             fold = pdf["fold"].to_numpy(dtype=np.int32)
             for f in range(n_folds):
-                s = x @ weights[f].T + intercepts[f]
-                test = fold == f
-                for side, mask in (("test", test), ("train", ~test)):
-                    if held_out_only and side == "train":
-                        continue
-                    m = int(mask.sum())
-                    if m == 0:
-                        continue
-                    yield pd.DataFrame({
-                        "cand": np.repeat(cand[None, :], m, axis=0).ravel(),
-                        "fold": np.full(m * n_cand, f, np.int32),
-                        "side": side,
-                        "score": s[mask].ravel(),
-                        LABEL: np.repeat(y[mask], n_cand)})
-
-    schema = f"cand double, fold int, side string, score double, {LABEL} int"
-    return lab.select(LABEL, "fold", *ids).mapInPandas(fn, schema)
+                for side, mask in (("test", fold == f), ("train", fold != f)):
+                    if mask.any() and not (held_out_only and side == "train"):
+                        scores = x[mask] @ weights[f].T + intercepts[f]
+                        held.setdefault((f, side), []).append((scores, y[mask]))
+                        size += scores.size
+            if size >= HELD_SCORES:
+                yield from packed(held)
+                held, size = {}, 0
+        yield from packed(held)
+
+    scored = lab.select(LABEL, "fold", *ids).mapInPandas(fn, f"cand double, fold int, side string, {M.PACKED}")
+    return M.packed_auc(scored, ["cand", "fold", "side"])
 
 
 def feature_count_sweep(spark: SparkSession, base: str, folds: int = 5, seed: int = 42,
@@ -273,8 +287,7 @@ def feature_count_sweep(spark: SparkSession, base: str, folds: int = 5, seed: in
             fit = L.ridge_from_gram(gram, alpha, order[:k])
             weights[f, k - 1] = fit.weights
             intercepts[f, k - 1] = fit.intercept
-    scores = _score_candidates(lab, ids, weights, intercepts, list(range(1, n_f + 1)), True)
-    aucs = M.auc_by_group(scores, "score", LABEL, ["cand", "fold"])
+    aucs = _candidate_aucs(lab, ids, weights, intercepts, range(1, n_f + 1), True, int(total[0, 0]))
     mean = aucs.groupBy("cand").agg(F.avg("auc").alias("mean_auc"))
     ranked = rank_rows(mean, [F.desc_nulls_last(rounded("mean_auc")), F.desc("cand")], "_r")
     return ranked.select(F.col("cand").cast("int").alias("k"), "mean_auc",
@@ -303,8 +316,7 @@ def ridge_alpha_search(spark: SparkSession, base: str, folds: int = 5, seed: int
             fit = L.ridge_from_gram(gram, alpha, sel)
             weights[f, a] = fit.weights
             intercepts[f, a] = fit.intercept
-    scores = _score_candidates(lab, ids, weights, intercepts, list(alphas), False)
-    aucs = M.auc_by_group(scores, "score", LABEL, ["cand", "fold", "side"])
+    aucs = _candidate_aucs(lab, ids, weights, intercepts, alphas, False, int(total[0, 0]))
     mean = (aucs.groupBy("cand")
             .agg(F.avg(F.when(F.col("side") == "train", F.col("auc"))).alias("mean_train_auc"),
                  F.avg(F.when(F.col("side") == "test", F.col("auc"))).alias("mean_test_auc")))
