@@ -9,7 +9,7 @@ from kestrel.operators.metrics import auc_by_group
 from kestrel.plans import passenger_models as jobs
 
 
-@pytest.mark.parametrize("held_out_only", [True])
+@pytest.mark.parametrize("held_out_only", [True, False])
 def test_candidate_aucs(spark, monkeypatch, held_out_only):
     monkeypatch.setattr(jobs, "RANGE_ROWS", 50)
     monkeypatch.setattr(jobs, "HELD_SCORES", 200)
