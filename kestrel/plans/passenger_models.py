@@ -251,11 +251,11 @@ def _candidate_aucs(lab: DataFrame, ids: Sequence[str], weights: np.ndarray, int
             y = pdf[LABEL].to_numpy(dtype=np.int32)
             fold = pdf["fold"].to_numpy(dtype=np.int32)
             for f in range(n_folds):
+                scores = x @ weights[f].T + intercepts[f]
                 for side, mask in (("test", fold == f), ("train", fold != f)):
                     if mask.any() and not (held_out_only and side == "train"):
-                        scores = x[mask] @ weights[f].T + intercepts[f]
-                        held.setdefault((f, side), []).append((scores, y[mask]))
-                        size += scores.size
+                        held.setdefault((f, side), []).append((scores[mask], y[mask]))
+                        size += int(mask.sum()) * n_cand
             if size >= HELD_SCORES:
                 yield from packed(held)
                 held, size = {}, 0
