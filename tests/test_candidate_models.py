@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators.metrics import auc_by_group
 from kestrel.plans import passenger_models as jobs
@@ -27,3 +28,17 @@ def test_candidate_aucs(spark, monkeypatch, held_out_only):
     want = {tuple(r[k] for k in keys): r["auc"] for r in auc_by_group(long, "score", "survived", keys).collect()}
     found = jobs._candidate_aucs(lab, ["x0", "x1"], weights, intercepts, [0, 1], held_out_only, len(rows))
     assert {tuple(r[k] for k in keys): r["auc"] for r in found.collect()} == pytest.approx(want, abs=1e-12)
+
+
+def test_compared_models_score_each_passenger_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        scored.add(1)
+        return i / 7
+
+    rows = spark.range(20).select(F.lit("ridge").alias("model"), "id", (F.col("id") % 2).cast("int").alias("survived"))
+    monkeypatch.setattr(jobs, "model_test_scores", lambda *_: rows.withColumn("score", score("id")))
+    assert [r.auc for r in jobs.compare_passenger_models(spark, "").collect()] == [0.55]
+    assert scored.value == 20
