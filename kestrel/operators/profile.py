@@ -73,24 +73,26 @@ def text_and_number_stats(df: DataFrame) -> DataFrame:
 
     Characters are NULL for number columns, and totals for text columns.  Each
     value is counted first, so a frequent one costs a row per task, and all
-    figures follow from the counts.
+    figures follow from the counts.  They are summed where the counts lie, so
+    no task holds all values of a column.
     """
     fields = df.schema.fields
+    numbers = [i for i, f in enumerate(fields) if _is_numeric(f.dataType)]
     values = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), F.col(f"`{f.name}`").cast("string").alias("value"))
                                  for i, f in enumerate(fields)])).alias("v")
     counted = df.select(values).groupBy("v.at", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    columns = F.broadcast(df.sparkSession.createDataFrame(
-        [(i, f.name, _is_numeric(f.dataType)) for i, f in enumerate(fields)], "at int, column_name string, numeric boolean"))
-    is_text = ~F.col("numeric")
-    total = lambda when, c: F.coalesce(F.sum(F.when(when, c)), F.lit(0))
-    number = F.when(F.col("numeric"), F.expr("try_cast(value AS double)"))
-    return (columns.join(counted, "at", "left").groupBy("at", "column_name", "numeric").agg(
-        total(F.lit(True), F.col("n")).alias("rows"), total(F.col("value").isNull(), F.col("n")).alias("nulls"),
-        total(is_text & (F.col("value") == ""), F.col("n")).alias("empty"), F.count("value").alias("distinct_values"),
-        total(is_text, F.char_length("value") * F.col("n")).alias("characters"),
-        F.coalesce(F.sum(number * F.col("n")), F.lit(0.0)).alias("total"))
-        .select("column_name", "rows", "nulls", "empty", "distinct_values", F.when(is_text, F.col("characters")).alias("characters"),
-                F.when(F.col("numeric"), F.col("total")).alias("total")))
+    is_number = F.col("at").isin(numbers)
+    number = F.when(is_number, F.expr("try_cast(value AS double)"))
+    sums = counted.groupBy("at").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(~is_number & (F.col("value") == ""), F.col("n"))).alias("empty"), F.count("value").alias("distinct_values"),
+        F.sum(F.when(~is_number, F.char_length("value") * F.col("n"))).alias("characters"),
+        F.sum(number * F.col("n")).alias("total"))
+    columns = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "at int, column_name string")
+    found = lambda c: F.coalesce(c, F.lit(0))
+    return columns.join(sums, "at", "left").select(
+        "column_name", *[found(c).alias(c) for c in ("rows", "nulls", "empty", "distinct_values")],
+        F.when(~is_number, found("characters")).alias("characters"), F.when(is_number, found("total")).alias("total"))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
