@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from kestrel.operators import genres as G
 from kestrel.operators import recommend as R
 from kestrel.operators.common import rank_rows
-from kestrel.session import output_path
+from kestrel.session import keep, output_path
 from kestrel.sources.tables import read_table
 
 
+TASK_RATINGS = 500_000
+"""Ratings that one task counts by month, about."""
+
 LAST_SECOND = 253_402_300_799
 """The end of the year 9999, in epoch seconds."""
 
@@ -115,17 +118,33 @@ def genre_year_stats(spark: SparkSession, base: str) -> DataFrame:
     return G.genre_year_stats(movies, ratings)
 
 
+def raters_by_month(ratings: DataFrame) -> DataFrame:
+    """(month_start, movie_id, raters, mean_rating) of distinct ratings, those of a movie and month counted in one task."""
+    parts = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // TASK_RATINGS))
+    month = F.trunc(F.timestamp_seconds("rated_at"), "month")
+    dated = ratings.filter(F.col("rated_at").between(0, LAST_SECOND)).withColumn("month_start", month)
+    return (dated.repartition(parts, "month_start", "movie_id").distinct().groupBy("month_start", "movie_id")
+            .agg(F.count_distinct("user_id").alias("raters"), F.avg("rating").alias("mean_rating")))
+
+
 def monthly_movie_charts(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """The ``k`` movies that the most people rated in each month, and their place in the month before."""
+    """The ``k`` movies that the most people rated in each month, and their place in the month before.
+
+    Only charted movies need a place in the month before.  It is the number of
+    that month's movies that come no later, so no month is put in order as a whole.
+    """
     movies, ratings = _tables(spark, base)
     titles = movies.select("movie_id", "title")
-    month = F.trunc(F.timestamp_seconds("rated_at"), "month").alias("month_start")
-    in_years = F.col("rated_at").between(0, LAST_SECOND)
-    rated = (ratings.filter(in_years).distinct().join(titles.select("movie_id"), "movie_id", "left_semi")
-             .groupBy(month, "movie_id").agg(F.count_distinct("user_id").alias("raters"), F.avg("rating").alias("mean_rating")))
-    places = rank_rows(rated, [F.desc("raters"), F.asc("movie_id")], partition_by=["month_start"])
-    before = places.select(F.add_months("month_start", 1).alias("month_start"), "movie_id", F.col("rank").alias("previous_rank"))
-    return (places.filter(F.col("rank") <= k).join(before, ["month_start", "movie_id"], "left").join(titles, "movie_id")
+    rated = keep(raters_by_month(ratings).join(titles.select("movie_id"), "movie_id", "left_semi"))
+    best = keep(rank_rows(rated, [F.desc("raters"), F.asc("movie_id")], partition_by=["month_start"]).filter(F.col("rank") <= k))
+    asked = best.select(F.add_months("month_start", -1).alias("month_start"), "movie_id")
+    asked = (rated.join(F.broadcast(asked), ["month_start", "movie_id"])
+             .select(F.col("month_start").alias("_month"), F.col("movie_id").alias("_movie"), F.col("raters").alias("_raters")))
+    no_later = (F.col("raters") > F.col("_raters")) | ((F.col("raters") == F.col("_raters")) & (F.col("movie_id") <= F.col("_movie")))
+    before = (rated.join(F.broadcast(asked), (F.col("month_start") == F.col("_month")) & no_later)
+              .groupBy(F.add_months("_month", 1).alias("month_start"), F.col("_movie").alias("movie_id"))
+              .agg(F.count(F.lit(1)).cast("int").alias("previous_rank")))
+    return (best.join(before, ["month_start", "movie_id"], "left").join(titles, "movie_id")
             .select("month_start", "rank", "movie_id", "title", "raters", "mean_rating", "previous_rank"))
 
 
