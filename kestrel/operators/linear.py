@@ -11,7 +11,7 @@ a fold's training Gram is the total minus its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 RCOND = 1e-10
 
 
-def gram_by_group(df: DataFrame, features: Sequence[str], label: str,
-                  group: str | None = None) -> dict[int, np.ndarray]:
-    """``Z'Z`` per group value (or for key 0 without a group column)."""
+def gram_by_group(df: DataFrame, features: Sequence[str], label: str, group: str | None = None,
+                  expand: Callable[[np.ndarray], np.ndarray] | None = None,
+                  width: int | None = None) -> dict[int, np.ndarray]:
+    """``Z'Z`` per group value (or for key 0 without a group column).
+
+    ``expand`` turns the features of a batch of rows into ``width`` others inside
+    the tasks, where they are needed.
+    """
     features = list(features)
-    d = len(features) + 2
+    d = (len(features) if expand is None else width) + 2
     cols = ([group] if group else []) + features + [label]
     schema = "g long, i int, " + ", ".join(f"c{j} double" for j in range(d))
 
@@ -37,9 +42,8 @@ def gram_by_group(df: DataFrame, features: Sequence[str], label: str,
         for pdf in batches:
             if pdf.empty:
                 continue
-            z = np.column_stack([np.ones(len(pdf)),
-                                 pdf[features].to_numpy(dtype=float),
-                                 pdf[label].to_numpy(dtype=float)])
+            x = pdf[features].to_numpy(dtype=float)
+            z = np.column_stack([np.ones(len(pdf)), x if expand is None else expand(x), pdf[label].to_numpy(dtype=float)])
             keys = pdf[group].to_numpy(dtype=np.int64) if group else np.zeros(len(pdf), np.int64)
             for g in np.unique(keys):
                 zg = z[keys == g]

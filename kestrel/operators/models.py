@@ -142,25 +142,8 @@ class FourierFeatures:
         self.b = rng.uniform(0.0, 2.0 * math.pi, size=dim)
         self.dim = dim
 
-    def ids(self) -> list[str]:
-        return [f"z{i}" for i in range(self.dim)]
-
-    def transform(self, df: DataFrame, ids: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        w, b, dim, ids, keep = self.w, self.b, self.dim, list(ids), list(keep)
-        out_ids = self.ids()
-        schema_keep = [f for f in df.schema.fields if f.name in keep]
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema_keep)
-        schema += ", " + ", ".join(f"{z} double" for z in out_ids)
-        scale = math.sqrt(2.0 / dim)
-
-        def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                x = pdf[ids].to_numpy(dtype=float)
-                z = scale * np.cos(x @ w.T + b)
-                out = pdf[keep].reset_index(drop=True)
-                yield pd.concat([out, pd.DataFrame(z, columns=out_ids)], axis=1)
-
-        return df.select(*keep, *ids).mapInPandas(fn, schema)
+    def expand(self, x: np.ndarray) -> np.ndarray:
+        return math.sqrt(2.0 / self.dim) * np.cos(x @ self.w.T + self.b)
 
 
 def default_gamma(gram: np.ndarray) -> float:
@@ -176,10 +159,20 @@ def default_gamma(gram: np.ndarray) -> float:
 def kernel_ridge_scores(train: DataFrame, test: DataFrame, ids: Sequence[str], label: str,
                         keep: Sequence[str], alpha: float = 1.0, dim: int = 300,
                         seed: int = 42) -> DataFrame:
-    """Ridge on random Fourier features of the inputs, scored on ``test``."""
+    """Ridge on random Fourier features of the inputs, scored on ``test``.
+
+    The many Fourier features of a row exist only inside the task that needs them.
+    """
+    ids, keep = list(ids), list(keep)
     gamma = default_gamma(gram_by_group(train, ids, label)[0])
     rff = FourierFeatures(len(ids), gamma, dim, seed)
-    ztrain = rff.transform(train, ids, [label])
-    fit = ridge_from_gram(gram_by_group(ztrain, rff.ids(), label)[0], alpha)
-    ztest = rff.transform(test, ids, keep)
-    return linear_scores(fit, ztest, rff.ids(), keep)
+    fit = ridge_from_gram(gram_by_group(train, ids, label, expand=rff.expand, width=dim)[0], alpha)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            # Summed row by row, so that equal rows tie wherever they stand in a batch.
+            found = (rff.expand(pdf[ids].to_numpy(dtype=float)) * fit.weights).sum(axis=1) + fit.intercept
+            yield pdf[keep].assign(score=found)
+
+    kept = ", ".join(f"{c} {test.schema[c].dataType.simpleString()}" for c in keep)
+    return test.select(*keep, *ids).mapInPandas(score, f"{kept}, score double")

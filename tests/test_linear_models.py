@@ -98,3 +98,18 @@ def test_logistic_on_no_rows_gives_zero_weights(spark):
     empty = spark.createDataFrame([], "x0 double, x1 double, survived int")
     fit = logistic_newton(empty, ["x0", "x1"], "survived")
     assert fit.intercept == 0.0 and list(fit.weights) == [0.0, 0.0]
+
+
+def test_kernel_ridge_keeps_its_features_inside_tasks(spark):
+    df, x, y = _data(spark)
+    ids = ["x0", "x1", "x2", "x3"]
+    rff = MD.FourierFeatures(4, MD.default_gamma(L.gram_by_group(df, ids, "survived")[0]), 20)
+    z = np.sqrt(2 / 20) * np.cos(x @ rff.w.T + rff.b)
+    b, w = _closed_ridge(z, y, 1.0)
+    scores = MD.kernel_ridge_scores(df, df.unionByName(df), ids, "survived", ["passenger_id"], dim=20)
+    assert "z19" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    found = {}
+    for r in scores.collect():
+        found.setdefault(r.passenger_id, set()).add(r.score)
+    assert all(len(s) == 1 for s in found.values())
+    assert np.allclose([found[i].pop() for i in range(len(x))], b + z @ w, atol=1e-8)
